@@ -30,7 +30,12 @@ def load_order(raw: DataFrame) -> list[str]:
     return [*LINEAGE, *(c for c in raw.columns if c not in LINEAGE)]
 
 
-def _stage_flights(raw: DataFrame, flight_number, dep_delay, arr_delay, is_cancelled) -> DataFrame:
+def dedup_keys(key: list[str], per_load: bool) -> list[str]:
+    """The business key, or the business key within each load when ``per_load``."""
+    return [*key, "_ingested_at"] if per_load else key
+
+
+def _stage_flights(raw: DataFrame, flight_number, dep_delay, arr_delay, is_cancelled, per_load=False) -> DataFrame:
     typed = raw.select(
         *raw.columns,
         strict_date("fl_date").alias("flight_date"),
@@ -42,25 +47,29 @@ def _stage_flights(raw: DataFrame, flight_number, dep_delay, arr_delay, is_cance
         arr_delay.alias("arr_delay_minutes"),
         is_cancelled.alias("is_cancelled"),
     )
-    latest = keep_latest(typed, FLIGHT_KEY, load_order(raw))
+    latest = keep_latest(typed, dedup_keys(FLIGHT_KEY, per_load), load_order(raw))
     labelled = latest.withColumn(
         "delay_category", delay_category(F.col("is_cancelled"), F.col("dep_delay_minutes"))
     )
     return labelled.select(*STG_FLIGHTS_COLUMNS)
 
 
-def stage_flights(raw: DataFrame) -> DataFrame:
-    """Silver flights from the typed raw feed: one row per flight, latest load wins."""
+def stage_flights(raw: DataFrame, per_load: bool = False) -> DataFrame:
+    """Silver flights from the typed raw feed: one row per flight, latest load wins.
+
+    With ``per_load``, one row per flight and load: what each load alone would stage.
+    """
     return _stage_flights(
         raw,
         flight_number=F.col("op_carrier_fl_num"),
         dep_delay=F.col("dep_delay"),
         arr_delay=F.col("arr_delay"),
         is_cancelled=F.col("cancelled") == 1,
+        per_load=per_load,
     )
 
 
-def stage_flights_text(raw: DataFrame) -> DataFrame:
+def stage_flights_text(raw: DataFrame, per_load: bool = False) -> DataFrame:
     """Silver flights from the all-text feed.
 
     Dates are parsed strictly after trimming (``2026-3-5`` is valid), delays leniently,
@@ -73,10 +82,11 @@ def stage_flights_text(raw: DataFrame) -> DataFrame:
         dep_delay=lenient_double("dep_delay"),
         arr_delay=lenient_double("arr_delay"),
         is_cancelled=F.col("cancelled") == F.lit("1"),
+        per_load=per_load,
     )
 
 
-def stage_weather(raw: DataFrame) -> DataFrame:
+def stage_weather(raw: DataFrame, per_load: bool = False) -> DataFrame:
     """Silver weather: one row per observation date and airport, season attached.
 
     ``2026-3-5`` and ``2026-03-05`` are the same date, so such rows compete for one key.
@@ -86,7 +96,7 @@ def stage_weather(raw: DataFrame) -> DataFrame:
         strict_date("obs_date").alias("observation_date"),
         (F.col("has_severe_weather") == 1).alias("severe_flag"),
     )
-    latest = keep_latest(typed, WEATHER_KEY, load_order(raw))
+    latest = keep_latest(typed, dedup_keys(WEATHER_KEY, per_load), load_order(raw))
     return (
         latest.drop("has_severe_weather")
         .withColumnRenamed("severe_flag", "has_severe_weather")
@@ -95,14 +105,14 @@ def stage_weather(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_fleet_days(raw: DataFrame) -> DataFrame:
+def stage_fleet_days(raw: DataFrame, per_load: bool = False) -> DataFrame:
     """Silver utilization: one row per date, aircraft and airport, utilization level attached."""
     typed = raw.select(
         *raw.columns,
         strict_date("fl_date").alias("flight_date"),
         (F.col("is_scheduled_day") == 1).alias("scheduled_flag"),
     )
-    latest = keep_latest(typed, FLEET_KEY, load_order(raw))
+    latest = keep_latest(typed, dedup_keys(FLEET_KEY, per_load), load_order(raw))
     return (
         latest.drop("is_scheduled_day")
         .withColumnRenamed("scheduled_flag", "is_scheduled_day")
