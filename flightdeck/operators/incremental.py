@@ -102,9 +102,19 @@ class PartitionedTable:
             .parquet(self.path)
         )
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], partition_value: Column, track: Column | None = None):
+    def merge(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        partition_value: Column,
+        track: Column | None = None,
+        combine=None,
+    ):
         """Upsert ``changes`` by ``keys``, rewriting only the partitions they touch.
 
+        ``combine(existing, changes)`` replaces the plain upsert when stored and incoming
+        rows must be reconciled otherwise (for instance, keep whichever version is newer).
+
         Returns ``(touched partition values, max of track)``: one small aggregate row. The
         changes are cached for the duration of the merge so they are computed once.
         """
@@ -127,7 +137,8 @@ class PartitionedTable:
                 selector = part.isin(touched) if touched else F.lit(False)
                 if summary["null_partition_rows"]:
                     selector = selector | part.isNull()
-                merged = upsert(existing.where(selector), changes, keys)
+                touched_rows = existing.where(selector)
+                merged = (combine or (lambda old, new: upsert(old, new, keys)))(touched_rows, changes)
             (
                 merged.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,14 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return scan_parquet(spark, path, schema) if schema is None else scan_parquet(spark, path, schema).select("*")
+    except AnalysisException:
+        return None
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the warehouse's input tables from ``tables_dir/name.parquet``."""
     return scan_parquet(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", TABLES.get(name))
