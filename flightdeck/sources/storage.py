@@ -2,8 +2,10 @@
 
 Every job that persists something (facts, history, stream progress, Gold tables) writes
 under the shared folder the cluster names in ``spark.checkpoint.dir``, so state survives
-the loss of any executor and is visible to all of them. Each run takes a fresh
-sub-folder, and nothing here ever deletes a path it did not create.
+the loss of any executor and is visible to all of them. A session without that setting
+falls back to its table warehouse (``spark.sql.warehouse.dir``), which is shared storage
+on a cluster as well. Each run takes a fresh sub-folder, and nothing here ever deletes a
+path it did not create.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -23,7 +26,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running stateful jobs")
+        root = spark.conf.get(WAREHOUSE_CONF) + "/flightdeck-state"
     return root.rstrip("/")
 
 
