@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flightdeck.jobs.quality_checks import dimension_frames
 from flightdeck.jobs.staging import staged_flights_text
 from flightdeck.operators import checks
+from flightdeck.operators.scd import scd2_from_snapshots
 from flightdeck.plans import dimensions, marts, quality, staging
 from flightdeck.plans.facts import FLEET_FACT, FLIGHT_FACT, WEATHER_FACT
 from flightdeck.schemas import FLEET_KEY, FLIGHT_KEY, WEATHER_KEY
@@ -181,11 +182,11 @@ def warehouse_check_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_check_report(spark, tables_dir, run_dir, bronze, silver, gold=None) -> DataFrame:
     """Store (or take) the Gold tables and evaluate all model checks over them."""
-    from flightdeck.jobs.dimensions import replay_snapshots
+    from flightdeck.jobs.dimensions import AIRCRAFT_CHECK_COLUMNS
 
     if gold is None:
         dims = {name: materialize(df, f"{run_dir}/gold/{name}") for name, df in dimension_frames(spark, tables_dir).items()}
-        history = replay_snapshots(spark, read_table(spark, tables_dir, "aircraft_states"), f"{run_dir}/snapshots")
+        history = scd2_from_snapshots(read_table(spark, tables_dir, "aircraft_states"), "tail_number", AIRCRAFT_CHECK_COLUMNS)
         scd2 = materialize(dimensions.dim_aircraft_scd2(history), f"{run_dir}/gold/dim_aircraft_scd2")
         fact_tables = {
             FLIGHT_FACT.name: FLIGHT_FACT.to_fact(silver["stg_flights"]),
