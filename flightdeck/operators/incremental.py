@@ -12,12 +12,16 @@ daily merge reads and rewrites a few months however large the table grows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+SCHEMA_FOLDER = "_table_schema"
 
 APPEND_NEW_COLUMNS = "append_new_columns"
 IGNORE_NEW_COLUMNS = "ignore"
@@ -75,12 +79,32 @@ class PartitionedTable:
     path: str
     partition_column: str
 
-    def read(self) -> DataFrame | None:
-        """The stored table, or None when nothing has been written yet."""
+    def stored_schema(self) -> StructType | None:
+        """The table's schema as last recorded (one small file), or None before the first write.
+
+        Keeping the schema beside the data lets readers skip merging every file footer,
+        and records columns added by schema evolution for files written before them.
+        """
         try:
-            return self.spark.read.option("mergeSchema", "true").parquet(self.path)
+            text = self.spark.read.text(f"{self.path}/{SCHEMA_FOLDER}").first()
         except AnalysisException:
             return None
+        return None if text is None else StructType.fromJson(json.loads(text[0]))
+
+    def _record_schema(self, df: DataFrame) -> None:
+        fields = [f for f in df.schema.fields if f.name != self.partition_column]
+        fields += [f for f in df.schema.fields if f.name == self.partition_column]
+        text = json.dumps(StructType(fields).jsonValue())
+        self.spark.createDataFrame([(text,)], "schema string").coalesce(1).write.mode("overwrite").text(
+            f"{self.path}/{SCHEMA_FOLDER}"
+        )
+
+    def read(self) -> DataFrame | None:
+        """The stored table, or None when nothing has been written yet."""
+        schema = self.stored_schema()
+        if schema is None:
+            return None
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def columns(self) -> list[str] | None:
         table = self.read()
@@ -93,14 +117,17 @@ class PartitionedTable:
             return None
         return table.agg(F.max(column)).first()[0]
 
+    def _clustered(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Range-partition rows by (partition, key) so each task writes one or two
+        partitions, sorted by key: few files per partition and tight min/max statistics,
+        with no task owning a whole (possibly huge) partition."""
+        return df.repartitionByRange(self.partition_column, *keys)
+
     def overwrite(self, df: DataFrame, partition_value: Column) -> None:
         """Replace the whole table."""
-        (
-            df.withColumn(self.partition_column, partition_value)
-            .write.mode("overwrite")
-            .partitionBy(self.partition_column)
-            .parquet(self.path)
-        )
+        rows = self._clustered(df.withColumn(self.partition_column, partition_value), [])
+        rows.write.mode("overwrite").partitionBy(self.partition_column).parquet(self.path)
+        self._record_schema(rows)
 
     def merge(
         self,
@@ -139,12 +166,14 @@ class PartitionedTable:
                     selector = selector | part.isNull()
                 touched_rows = existing.where(selector)
                 merged = (combine or (lambda old, new: upsert(old, new, keys)))(touched_rows, changes)
+            merged = self._clustered(merged, keys)
             (
                 merged.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(self.partition_column)
                 .parquet(self.path)
             )
+            self._record_schema(merged)
             if summary["null_partition_rows"]:
                 touched.append(None)
             return touched, summary["tracked"]

@@ -36,9 +36,14 @@ def dedup_keys(key: list[str], per_load: bool) -> list[str]:
 
 
 def _stage_flights(raw: DataFrame, flight_number, dep_delay, arr_delay, is_cancelled, per_load=False) -> DataFrame:
-    typed = raw.select(
-        *raw.columns,
-        strict_date("fl_date").alias("flight_date"),
+    # Only the parsed date is added before deduplication: the other key parts are the
+    # raw columns themselves, so the shuffle carries each raw row once, and typing
+    # happens after, on the surviving rows.
+    dated = raw.withColumn("flight_date", strict_date("fl_date"))
+    raw_key = ["flight_date", "op_carrier", "op_carrier_fl_num", "origin", "dest"]
+    latest = keep_latest(dated, dedup_keys(raw_key, per_load), load_order(raw))
+    typed = latest.select(
+        "flight_date",
         F.col("op_carrier").alias("carrier_code"),
         flight_number.alias("flight_number"),
         F.col("origin").alias("origin_airport"),
@@ -46,9 +51,9 @@ def _stage_flights(raw: DataFrame, flight_number, dep_delay, arr_delay, is_cance
         dep_delay.alias("dep_delay_minutes"),
         arr_delay.alias("arr_delay_minutes"),
         is_cancelled.alias("is_cancelled"),
+        *LINEAGE,
     )
-    latest = keep_latest(typed, dedup_keys(FLIGHT_KEY, per_load), load_order(raw))
-    labelled = latest.withColumn(
+    labelled = typed.withColumn(
         "delay_category", delay_category(F.col("is_cancelled"), F.col("dep_delay_minutes"))
     )
     return labelled.select(*STG_FLIGHTS_COLUMNS)
@@ -91,15 +96,10 @@ def stage_weather(raw: DataFrame, per_load: bool = False) -> DataFrame:
 
     ``2026-3-5`` and ``2026-03-05`` are the same date, so such rows compete for one key.
     """
-    typed = raw.select(
-        *raw.columns,
-        strict_date("obs_date").alias("observation_date"),
-        (F.col("has_severe_weather") == 1).alias("severe_flag"),
-    )
-    latest = keep_latest(typed, dedup_keys(WEATHER_KEY, per_load), load_order(raw))
+    dated = raw.withColumn("observation_date", strict_date("obs_date"))
+    latest = keep_latest(dated, dedup_keys(WEATHER_KEY, per_load), load_order(raw))
     return (
-        latest.drop("has_severe_weather")
-        .withColumnRenamed("severe_flag", "has_severe_weather")
+        latest.withColumn("has_severe_weather", F.col("has_severe_weather") == 1)
         .withColumn("season", season(F.col("observation_date")))
         .select(*STG_WEATHER_COLUMNS)
     )
@@ -107,15 +107,10 @@ def stage_weather(raw: DataFrame, per_load: bool = False) -> DataFrame:
 
 def stage_fleet_days(raw: DataFrame, per_load: bool = False) -> DataFrame:
     """Silver utilization: one row per date, aircraft and airport, utilization level attached."""
-    typed = raw.select(
-        *raw.columns,
-        strict_date("fl_date").alias("flight_date"),
-        (F.col("is_scheduled_day") == 1).alias("scheduled_flag"),
-    )
-    latest = keep_latest(typed, dedup_keys(FLEET_KEY, per_load), load_order(raw))
+    dated = raw.withColumn("flight_date", strict_date("fl_date"))
+    latest = keep_latest(dated, dedup_keys(FLEET_KEY, per_load), load_order(raw))
     return (
-        latest.drop("is_scheduled_day")
-        .withColumnRenamed("scheduled_flag", "is_scheduled_day")
+        latest.withColumn("is_scheduled_day", F.col("is_scheduled_day") == 1)
         .withColumn(
             "utilization_level",
             utilization_level(
