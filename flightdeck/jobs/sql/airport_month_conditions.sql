@@ -3,7 +3,7 @@ SELECT airport_code, CAST(date_trunc('month', strptime(CAST(date_key AS VARCHAR)
     count(total_flights) AS days_with_flights, sum(total_flights) AS total_flights,
     sum(cancelled_flights) AS cancelled_flights,
     count(*) FILTER (WHERE has_severe_weather) AS severe_weather_days,
-    round(sum(CAST(avg_temp_c AS DECIMAL(24,6))) / count(avg_temp_c), 1) AS avg_temp_c,
+    {exact_mean(avg_temp_c, 1)} AS avg_temp_c,
     sum(total_completed_flights) AS total_completed_flights
 FROM ({daily_airport_conditions})
 GROUP BY 1, 2

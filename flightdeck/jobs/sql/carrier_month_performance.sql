@@ -7,8 +7,6 @@ SELECT carrier_code, CAST(date_trunc('month', flight_date) AS DATE) AS month_sta
     count(*) FILTER (WHERE delay_category = 'cancelled') AS cancelled_flights,
     count(*) FILTER (WHERE delay_category = 'unknown') AS unknown_flights,
     round(count(*) FILTER (WHERE delay_category = 'on_time') / CAST(count(*) AS DOUBLE) * 100, 1) AS on_time_pct,
-    CASE WHEN count(*) FILTER (WHERE isnan(dep_delay_minutes)) > 0 THEN CAST('NaN' AS DOUBLE)
-        ELSE round(sum(CAST(CASE WHEN NOT isnan(dep_delay_minutes) THEN dep_delay_minutes END AS DECIMAL(24,6)))
-                   / count(dep_delay_minutes), 1) END AS avg_dep_delay_minutes
+    {exact_mean(dep_delay_minutes, 1)} AS avg_dep_delay_minutes
 FROM ({stage_flights})
 GROUP BY 1, 2

@@ -6,6 +6,6 @@ SELECT
     count(*) AS aircraft_present_count,
     sum(completed_flight_count) AS total_completed_flights,
     count(*) FILTER (WHERE utilization_level = 'heavy_use') AS heavy_use_aircraft_count,
-    round(sum(CAST(block_hours AS DECIMAL(24,6))) / count(block_hours), 1) AS avg_block_hours
+    {exact_mean(block_hours, 1)} AS avg_block_hours
 FROM stg
 GROUP BY 1, 2

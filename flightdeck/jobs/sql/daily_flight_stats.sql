@@ -5,10 +5,8 @@ SELECT
     origin_airport AS airport_code,
     count(*) AS total_flights,
     count(*) FILTER (WHERE is_cancelled) AS cancelled_flights,
-    CASE WHEN count(*) FILTER (WHERE isnan(dep_delay_minutes)) > 0 THEN CAST('NaN' AS DOUBLE)
-        ELSE round(sum(CAST(CASE WHEN NOT isnan(dep_delay_minutes) THEN dep_delay_minutes END AS DECIMAL(24,6))) / count(dep_delay_minutes), 1) END AS avg_dep_delay_minutes,
-    CASE WHEN count(*) FILTER (WHERE isnan(arr_delay_minutes)) > 0 THEN CAST('NaN' AS DOUBLE)
-        ELSE round(sum(CAST(CASE WHEN NOT isnan(arr_delay_minutes) THEN arr_delay_minutes END AS DECIMAL(24,6))) / count(arr_delay_minutes), 1) END AS avg_arr_delay_minutes,
+    {exact_mean(dep_delay_minutes, 1)} AS avg_dep_delay_minutes,
+    {exact_mean(arr_delay_minutes, 1)} AS avg_arr_delay_minutes,
     count(*) FILTER (WHERE delay_category = 'major_delay') AS major_delay_flights,
     round(count(*) FILTER (WHERE delay_category IN ('minor_delay', 'major_delay')) / CAST(count(*) AS DOUBLE) * 100, 1)
         AS pct_flights_delayed

@@ -3,7 +3,7 @@ SELECT aircraft_key, CAST(date_trunc('month', flight_date) AS DATE) AS month_sta
     count(*) AS days_present,
     count(*) FILTER (WHERE operational_status = 'Active') AS active_days,
     CAST(sum(completed_flight_count) AS BIGINT) AS completed_flights,
-    CAST(round(sum(CAST(block_hours AS DECIMAL(24,6))), 2) AS DOUBLE) AS block_hours,
+    {exact_sum(block_hours, 2)} AS block_hours,
     CAST(sum(available_seat_kilometers) AS BIGINT) AS ask,
     CAST(sum(revenue_passenger_kilometers) AS BIGINT) AS rpk,
     CASE WHEN sum(available_seat_kilometers) <> 0
