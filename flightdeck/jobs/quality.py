@@ -50,16 +50,20 @@ def validate_fleet_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split raw flights into clean rows (raw table) and rule-tagged quarantined rows."""
+    """Split raw flights into clean rows and rule-tagged quarantined rows.
+
+    One pass tags every row and writes it once, partitioned by ``quarantined``: the
+    ``quarantined=false`` folder is the clean raw table and ``quarantined=true`` the
+    quarantine table with each row's failed rules.
+    """
     raw = read_table(spark, tables_dir, "flight_rows")
     flagged, rules = _flight_rules(spark, tables_dir)
     tagged = flagged.withColumn("failed_rules", quality.failed_rule_names(rules)).select(*raw.columns, "failed_rules")
     tagged = tagged.withColumn("quarantined", F.size("failed_rules") > 0)
-    run_dir = new_run_dir(spark, "quarantine_flight_rows")
-    # One pass tags every row; the tagged rows are stored once, then split.
-    stored = materialize(tagged, f"{run_dir}/tagged", partition_by=["quarantined"])
-    clean = materialize(stored.where(~F.col("quarantined")).select(*raw.columns), f"{run_dir}/bronze/flights_raw")
-    held = materialize(stored.where(F.col("quarantined")), f"{run_dir}/quarantine/flights_raw")
+    root = f"{new_run_dir(spark, 'quarantine_flight_rows')}/flights_raw"
+    stored = materialize(tagged, root, partition_by=["quarantined"])
+    clean = stored.where(~F.col("quarantined")).select(*raw.columns)
+    held = stored.where(F.col("quarantined"))
     empty_rules = F.array().cast("array<string>")
     return clean.withColumn("failed_rules", empty_rules).withColumn("quarantined", F.lit(False)).unionByName(
         held.select(*raw.columns, "failed_rules", "quarantined")
