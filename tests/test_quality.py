@@ -138,3 +138,38 @@ def test_lenient_double(spark):
     assert got["12.5"] == 12.5 and got[" 7 "] == 7.0 and got["7.00"] == 7.0 and got["-1e2"] == -100.0 and got["+3"] == 3.0
     assert all(got[t] is None for t in ["", "NA", "N/A", "null", "late", None])
     assert got["nan"] != got["nan"] and got["NaN"] != got["NaN"]
+
+
+def test_range_and_pair_checks(spark):
+    df = spark.createDataFrame(
+        [(1, 1.0, 3, 2, 1), (2, float("nan"), 1, 2, 0), (3, -5.0, None, 1, 1), (4, None, 2, 1, 1)],
+        "id int, x double, scheduled int, completed int, cancelled int",
+    )
+    assert [r["id"] for r in checks.check_between(df, "x", 0, 10).collect()] == [3]
+    assert sorted(r["id"] for r in checks.check_pair_at_least(df, "scheduled", "completed").collect()) == [2, 3]
+    total = F.col("completed") + F.col("cancelled")
+    assert sorted(r["id"] for r in checks.check_pair_equal(df, "scheduled", total).collect()) == [2, 3]
+
+
+def test_landing_batch_is_validated_before_any_write(spark, refs):
+    from flightdeck.sources.landing import validate_batch
+
+    good = spark.createDataFrame([flight(100), flight(101)], schemas.FLIGHT_ROWS)
+    validate_batch(*quality.flight_rules(good, *refs))
+    bad = spark.createDataFrame([flight(100, carrier="ZZ"), flight(5)], schemas.FLIGHT_ROWS)
+    with pytest.raises(checks.DataCheckError, match="op_carrier_in_set.*op_carrier_fl_num_between"):
+        validate_batch(*quality.flight_rules(bad, *refs))
+
+
+def test_seed_csv_keeps_leading_zeros(spark):
+    import pathlib
+    import tempfile
+
+    from flightdeck.sources.tables import load_seed
+
+    seed = pathlib.Path(tempfile.mkdtemp(prefix="run-", dir="/tmp")) / "aircraft.csv"
+    header = ",".join(schemas.AIRCRAFT.fieldNames())
+    # A made-up aircraft list row.
+    seed.write_text(header + "\nN1,038412,Maker,M1,M1-100,Narrowbody,MK1,M1,2010,2010-05-01,180,8,0,172,70000,5000,Sky One,Active\n")
+    row = load_seed(spark, str(seed), schemas.AIRCRAFT).first()
+    assert row["serial_number"] == "038412" and row["delivery_date"] == dt.date(2010, 5, 1)
