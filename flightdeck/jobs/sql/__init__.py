@@ -35,7 +35,10 @@ def _exact(kind: str, column: str, places: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))
+    """Names of the jobs stated in SQL; files starting with ``_`` are shared parts."""
+    return sorted(
+        p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql") and not p.name.startswith("_")
+    )
 
 
 def reference_sql(name: str) -> str:
