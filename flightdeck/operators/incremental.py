@@ -123,9 +123,9 @@ class PartitionedTable:
         with no task owning a whole (possibly huge) partition."""
         return df.repartitionByRange(self.partition_column, *keys)
 
-    def overwrite(self, df: DataFrame, partition_value: Column) -> None:
-        """Replace the whole table."""
-        rows = self._clustered(df.withColumn(self.partition_column, partition_value), [])
+    def overwrite(self, df: DataFrame, partition_value: Column, keys: Sequence[str] = ()) -> None:
+        """Replace the whole table, clustered by partition and then ``keys``."""
+        rows = self._clustered(df.withColumn(self.partition_column, partition_value), keys)
         rows.write.mode("overwrite").partitionBy(self.partition_column).parquet(self.path)
         self._record_schema(rows)
 

@@ -108,7 +108,7 @@ def merge_into_fact(spec: FactSpec, table: PartitionedTable, silver: DataFrame,
 
 def full_refresh(spec: FactSpec, table: PartitionedTable, silver: DataFrame) -> None:
     """Replace the whole fact from all Silver rows; its mark restarts from the new data."""
-    table.overwrite(spec.to_fact(silver), spec.partition_value())
+    table.overwrite(spec.to_fact(silver), spec.partition_value(), spec.key)
 
 
 def read_fact(spec: FactSpec, table: PartitionedTable, extra: list[str] = ()) -> DataFrame:
