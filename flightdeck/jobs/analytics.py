@@ -55,6 +55,11 @@ def busiest_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.busiest_routes(staged_flights(spark, tables_dir))
 
 
+def route_week_delay_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly delayed share per route and its change against the previous week."""
+    return analytics.route_week_delay_trend(staged_flights(spark, tables_dir))
+
+
 def fleet_month_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per aircraft and month: days, flights, hours, seat-kilometres and load factor."""
     return analytics.fleet_month_utilization(staged_fleet_days(spark, tables_dir))

@@ -266,3 +266,29 @@ def approx_delay_quantiles(flights: DataFrame, accuracy: int = 1000) -> DataFram
             F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"),
         )
     )
+
+
+def route_week_delay_trend(flights: DataFrame) -> DataFrame:
+    """Per route and week (weeks start on Monday): flights, delayed share, and the change of
+    that share against the route's previous week with flights.
+
+    Flights are reduced to one row per route and week before the window, so the window
+    orders weeks, never flights.
+    """
+    delayed = F.col("delay_category").isin("minor_delay", "major_delay")
+    weekly = (
+        flights.where(
+            F.col("origin_airport").isNotNull() & F.col("dest_airport").isNotNull() & F.col("flight_date").isNotNull()
+        )
+        .groupBy("origin_airport", "dest_airport", F.date_trunc("week", "flight_date").cast("date").alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("total_flights"), count_where(delayed).alias("delayed_flights"))
+        .withColumn("pct_flights_delayed", rounded_share(F.col("delayed_flights"), F.col("total_flights"), 1))
+    )
+    previous = Window.partitionBy("origin_airport", "dest_airport").orderBy("week_start")
+    return weekly.withColumn(
+        "change_vs_previous_week",
+        F.round(F.col("pct_flights_delayed") - F.lag("pct_flights_delayed").over(previous), 1),
+    ).select(
+        "origin_airport", "dest_airport", "week_start", "total_flights", "delayed_flights",
+        "pct_flights_delayed", "change_vs_previous_week",
+    )
