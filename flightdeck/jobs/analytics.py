@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightdeck.jobs.marts import daily_airport_conditions_plan, daily_flight_stats
 from flightdeck.jobs.staging import staged_fleet_days, staged_flights, staged_weather

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.jobs.quality_checks import dimension_frames
-from flightdeck.jobs.staging import staged_flights_text
 from flightdeck.operators import checks
 from flightdeck.operators.scd import scd2_from_snapshots
 from flightdeck.plans import dimensions, marts, quality, staging

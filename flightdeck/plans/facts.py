@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import date_key, month_number, strict_date
+from flightdeck.operators.dedup import keep_latest
 from flightdeck.operators.incremental import (
     APPEND_NEW_COLUMNS,
     IGNORE_NEW_COLUMNS,
@@ -172,8 +173,7 @@ def merge_loads(
 
 
 def keep_earliest_load(df: DataFrame, key: list[str]) -> DataFrame:
-    from flightdeck.operators.dedup import keep_latest
-
+    """One row per key: the one from the earliest load."""
     return keep_latest(df, key, [-F.col("load_micros")])
 
 

@@ -16,7 +16,6 @@ from flightdeck.functions import delay_category, lenient_double, season, strict_
 from flightdeck.operators.dedup import keep_latest
 from flightdeck.schemas import (
     FLEET_KEY,
-    FLIGHT_KEY,
     LINEAGE,
     STG_FLEET_COLUMNS,
     STG_FLIGHTS_COLUMNS,

@@ -4,8 +4,6 @@ partial aggregation and top-1-per-key limits."""
 import contextlib
 import io
 
-from pyspark.sql import functions as F
-
 from flightdeck.jobs import analytics, dimensions, marts, quality, staging
 from flightdeck.operators.incremental import rows_after_time
 from flightdeck.sources.tables import read_table
