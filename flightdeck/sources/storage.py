@@ -20,16 +20,23 @@ WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 def work_root(spark: SparkSession) -> str:
     """The shared state folder configured for this session."""
-    root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = _context_checkpoint_dir(spark)
     if not root:
         root = spark.conf.get(WAREHOUSE_CONF) + "/flightdeck-state"
     return root.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """A checkpoint folder set on the SparkContext (not visible through a remote session)."""
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext
+        return None
+    return context.getConf().get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared state folder."""
     return f"{work_root(spark)}/flightdeck/{job}/{uuid.uuid4().hex}"
