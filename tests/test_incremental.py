@@ -72,3 +72,31 @@ def test_new_columns_are_appended_or_ignored(spark):
     fleet = FLEET_FACT.table(spark, new_run_dir(spark, "test_ignore"))
     facts.merge_into_fact(FLEET_FACT, fleet, staging.stage_fleet_days(fleet_raw).withColumn("extra", F.lit(1)))
     assert "extra" not in fleet.read().columns
+
+
+def test_merge_rewrites_only_touched_partitions(spark):
+    import glob
+    import os
+
+    raw = read_table(spark, SF, "weather_rows")
+    silver = staging.stage_weather(raw)
+    table = WEATHER_FACT.table(spark, new_run_dir(spark, "test_touched"))
+    facts.full_refresh(WEATHER_FACT, table, silver)
+    root = table.path.replace("file:", "")
+
+    def files():
+        listing = {}
+        for folder in glob.glob(os.path.join(root, "fact_month=*")):
+            listing[os.path.basename(folder)] = sorted(os.listdir(folder))
+        return listing
+
+    before = files()
+    correction = silver.where("observation_date = DATE'2026-03-10'").withColumn("avg_temp_c", F.lit(99.0))
+    table.merge(WEATHER_FACT.to_fact(correction), WEATHER_FACT.key, WEATHER_FACT.partition_value())
+    after = files()
+    assert set(before) == set(after)
+    changed = {month for month in before if before[month] != after[month]}
+    assert changed == {"fact_month=202603"}
+    fact = facts.read_fact(WEATHER_FACT, table)
+    assert fact.where("observation_date = DATE'2026-03-10' AND avg_temp_c <> 99.0").count() == 0
+    assert fact.count() == silver.count()
