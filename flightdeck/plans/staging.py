@@ -24,6 +24,24 @@ from flightdeck.schemas import (
 )
 
 
+def spread_narrow_input(raw: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the cluster has cores across all cores.
+
+    A feed stored as one large row group is read by a single task, which would then
+    also run the map side of the deduplication alone. Such inputs are hash-partitioned
+    on all their columns first (deterministic, so a retried task sees the same rows);
+    inputs with enough splits, the normal case for large tables, are left untouched.
+    """
+    try:
+        cores = raw.sparkSession.sparkContext.defaultParallelism
+        splits = raw.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext keep the input as it is
+        return raw
+    if splits * 2 > cores:
+        return raw
+    return raw.repartition(cores, F.xxhash64(*raw.columns))
+
+
 def load_order(raw: DataFrame) -> list[str]:
     """Latest load first, then source file, then every other raw column in schema order."""
     return [*LINEAGE, *(c for c in raw.columns if c not in LINEAGE)]
@@ -38,7 +56,7 @@ def _stage_flights(raw: DataFrame, flight_number, dep_delay, arr_delay, is_cance
     # Only the parsed date is added before deduplication: the other key parts are the
     # raw columns themselves, so the shuffle carries each raw row once, and typing
     # happens after, on the surviving rows.
-    dated = raw.withColumn("flight_date", strict_date("fl_date"))
+    dated = spread_narrow_input(raw).withColumn("flight_date", strict_date("fl_date"))
     raw_key = ["flight_date", "op_carrier", "op_carrier_fl_num", "origin", "dest"]
     latest = keep_latest(dated, dedup_keys(raw_key, per_load), load_order(raw))
     typed = latest.select(
@@ -95,7 +113,7 @@ def stage_weather(raw: DataFrame, per_load: bool = False) -> DataFrame:
 
     ``2026-3-5`` and ``2026-03-05`` are the same date, so such rows compete for one key.
     """
-    dated = raw.withColumn("observation_date", strict_date("obs_date"))
+    dated = spread_narrow_input(raw).withColumn("observation_date", strict_date("obs_date"))
     latest = keep_latest(dated, dedup_keys(WEATHER_KEY, per_load), load_order(raw))
     return (
         latest.withColumn("has_severe_weather", F.col("has_severe_weather") == 1)
@@ -106,7 +124,7 @@ def stage_weather(raw: DataFrame, per_load: bool = False) -> DataFrame:
 
 def stage_fleet_days(raw: DataFrame, per_load: bool = False) -> DataFrame:
     """Silver utilization: one row per date, aircraft and airport, utilization level attached."""
-    dated = raw.withColumn("flight_date", strict_date("fl_date"))
+    dated = spread_narrow_input(raw).withColumn("flight_date", strict_date("fl_date"))
     latest = keep_latest(dated, dedup_keys(FLEET_KEY, per_load), load_order(raw))
     return (
         latest.withColumn("is_scheduled_day", F.col("is_scheduled_day") == 1)
