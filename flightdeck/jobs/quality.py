@@ -11,12 +11,11 @@ from flightdeck.operators import checks
 from flightdeck.operators.scd import scd2_from_snapshots
 from flightdeck.plans import dimensions, marts, quality, staging
 from flightdeck.plans.facts import FLEET_FACT, FLIGHT_FACT, WEATHER_FACT
-from flightdeck.schemas import FLEET_KEY, FLIGHT_KEY, WEATHER_KEY
+from flightdeck.schemas import FLEET_KEY, FLIGHT_KEY, FLIGHT_RAW_KEY, WEATHER_KEY
 from flightdeck.sources import landing
 from flightdeck.sources.storage import new_run_dir
 from flightdeck.sources.tables import materialize, read_table, write_clustered
 
-FLIGHT_RAW_KEY = ["fl_date", "op_carrier", "op_carrier_fl_num", "origin", "dest"]
 # The time the freshness report is taken at.
 FRESHNESS_AS_OF = "2027-01-03 12:00:00"
 

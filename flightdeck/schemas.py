@@ -211,6 +211,8 @@ STG_FLIGHTS_COLUMNS = [
     "_source_file",
 ]
 FLIGHT_KEY = ["flight_date", "carrier_code", "flight_number", "origin_airport", "dest_airport"]
+# The same key as the raw feed spells it.
+FLIGHT_RAW_KEY = ["fl_date", "op_carrier", "op_carrier_fl_num", "origin", "dest"]
 STG_WEATHER_COLUMNS = [
     "observation_date",
     "airport_code",
