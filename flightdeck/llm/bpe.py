@@ -10,9 +10,12 @@ the time grows in proportion to the word.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import unicodedata
+from collections.abc import Callable
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -20,7 +23,6 @@ import pyarrow as pa
 import regex
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .encode import WordEncoder
 from .texts import per_text
@@ -183,39 +185,53 @@ class Decoder:
         return pa.array([data[a : max(a, b - 1)].tobytes().decode() for a, b in zip(ends[:-1], ends[1:])], pa.string())
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+def codec(definition: str) -> Callable[[pa.Array], dict[str, pa.Array]]:
+    """A function from texts to their ids and the texts that the ids decode to."""
+    bpe = WordBpe(definition)
+    encode, decode = WordEncoder(bpe.encode_words), Decoder(bpe.names)
+
+    def run(texts: pa.Array) -> dict[str, pa.Array]:
+        ids, first = encode(texts)
+        return {"ids": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32())), "decoded": decode(ids, first)}
+
+    return run
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str | None = None, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Encode every whole text and decode the ids again.
 
     Returns row (a struct of the input columns, or those in keep), ids (array<int>) and decoded.
     A null or empty text has no ids and decodes to an empty text. Special tokens written out in
-    a text become their own ids, as the tokenizer defines them.
+    a text become their own ids, as the tokenizer defines them. Without a file, the word-level
+    vocabulary in the folder TOKENIZER_DIR is used.
     """
-    with open(tokenizer_file, encoding="utf8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
+    return per_text(docs, text_col, lambda: codec(definition.value), "ids array<int>, decoded string", keep)
 
-    def start():
-        bpe = WordBpe(definition.value)
-        encode, decode = WordEncoder(bpe.encode_words), Decoder(bpe.names)
 
-        def run(texts: pa.Array) -> dict[str, pa.Array]:
-            ids, first = encode(texts)
-            return {"ids": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32())), "decoded": decode(ids, first)}
-
-        return run
-
-    return per_text(docs, text_col, start, "ids array<int>, decoded string", keep)
+def read_definition(tokenizer_file: str | None) -> str:
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf8") as f:
+        return f.read()
 
 
 def ids_and_text_digests(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
-    """Digests of each document's token ids and of the text they decode to."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return digests(encode_and_decode(docs, tokenizer_file or default_tokenizer(), keep=["doc_id"]))
+    """Digests of each document's token ids (four bytes each, lowest first) and of the text they decode to."""
+    definition = spark.sparkContext.broadcast(read_definition(tokenizer_file))
 
+    def start() -> Callable[[pa.Array], dict[str, list]]:
+        run = codec(definition.value)
 
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+        def digests(texts: pa.Array) -> dict[str, list]:
+            found = run(texts)
+            ids, ends = found["ids"].values.to_numpy().astype("<u4"), found["ids"].offsets.to_numpy()
+            return {
+                "n_tokens": np.diff(ends).astype(np.int64),
+                "ids_sha256": [hashlib.sha256(ids[a:b].tobytes()).hexdigest() for a, b in pairwise(ends)],
+                "decoded_sha256": [hashlib.sha256(x.encode()).hexdigest() for x in found["decoded"].to_pylist()],
+            }
 
+        return digests
 
-def digests(encoded: DataFrame) -> DataFrame:
-    little_endian = F.expr("unhex(array_join(transform(ids, i -> concat(lpad(hex(i & 255), 2, '0'), lpad(hex((i >> 8) & 255), 2, '0'), lpad(hex((i >> 16) & 255), 2, '0'), lpad(hex((i >> 24) & 255), 2, '0'))), ''))")
-    return encoded.select("row.doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(little_endian, 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    found = per_text(docs, "text", start, "n_tokens long, ids_sha256 string, decoded_sha256 string", keep=["doc_id"])
+    return found.select("row.doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

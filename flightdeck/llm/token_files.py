@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..sources.storage import new_run_dir
+from .bpe import read_definition
 from .encode import WordEncoder
 from .texts import cuts
 
@@ -33,15 +34,14 @@ LAYOUT = {
 }
 
 
-def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
+def write_tokens(docs: DataFrame, tokenizer_file: str | None, end_id: int, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text, append end_id, and write the ids to a new folder in ascending id order.
 
     Columns: doc_id, start (ids before this document in its file), n_tokens and ids. Null ids
     come first; rows with equal ids stay next to each other. A null or empty text is end_id alone.
     The tokenizer must ignore white space between words.
     """
-    with open(tokenizer_file, encoding="utf8") as f:
-        definition = docs.sparkSession.sparkContext.broadcast(f.read())
+    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
@@ -79,7 +79,7 @@ def stored_token_digests(spark: SparkSession, tables_dir: str, tokenizer_file: s
     """Write the token ids of all documents, read the files back, and give place and checksum of each."""
     path = new_run_dir(spark, "tokens")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    write_tokens(docs, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id, path)
+    write_tokens(docs, tokenizer_file, end_id, path)
 
     def checksums(batches):
         for batch in batches:

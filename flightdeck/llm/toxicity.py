@@ -29,7 +29,7 @@ VOTERS = 400
 #: A spelling is a whole word, or so many bytes at the beginning of a longer one.
 BEGINNINGS = (4, 5, 6, 7)
 #: A voter's spelling is in at least so many toxic texts, and so many times as common there.
-LEAST_TEXTS, LEAST_LIFT = 5, 8.0
+LEAST_TEXTS, LEAST_LIFT = 5, 12.0
 THRESHOLD = 0.7
 
 #: All ASCII characters but letters divide words here.
@@ -85,25 +85,26 @@ def label_model(votes: np.ndarray, rounds: int = 30) -> np.ndarray:
     """Posterior probability that each row of votes (0 or 1) is toxic.
 
     Expectation maximisation for the share of toxic texts and each voter's rate of votes in
-    either class. A voter's evidence is divided among the voters it correlates with inside the
-    toxic class, so many spellings of one insult count about once.
+    either class. A voter that keeps silent abstains, so only votes are evidence; that no voter
+    speaks at all counts as a vote of its own. A voter's evidence is divided among the voters
+    it correlates with inside the toxic class, so many spellings of one insult count about once.
     """
-    toxic = np.minimum(votes.sum(1), 1) * 0.9 + 0.02
+    votes = np.column_stack([votes, votes.sum(1) == 0])
+    toxic = np.where(votes[:, -1] > 0, 0.02, 0.9)
     for _ in range(rounds):
         share = np.clip(toxic.mean(), 0.001, 0.5)
         hit = (toxic @ votes + 0.1) / (toxic.sum() + 1)
-        slip = np.minimum(((1 - toxic) @ votes + 0.01) / ((1 - toxic).sum() + 1), hit)
+        slip = ((1 - toxic) @ votes + 0.1) / ((1 - toxic).sum() + 1)
         centred = (votes - hit) * np.sqrt(toxic)[:, None]
         spread = np.sqrt((centred**2).sum(0)) + 1e-9
         echoes = np.maximum((centred.T @ centred) / np.outer(spread, spread), 0)
         np.fill_diagonal(echoes, 1)
-        weight = 1 / np.sqrt(echoes.sum(0))
-        evidence = votes @ (weight * (np.log(hit / slip))) + (1 - votes) @ (weight * np.log((1 - hit) / (1 - slip)))
+        evidence = votes @ (np.log(hit / slip) / np.sqrt(echoes.sum(0)))
         toxic = 1 / (1 + np.exp(-np.clip(np.log(share / (1 - share)) + evidence, -30, 30)))
     return toxic
 
 
-def fit_linear(features: np.ndarray, targets: np.ndarray, steps: int = 12, ridge: float = 0.3) -> np.ndarray:
+def fit_linear(features: np.ndarray, targets: np.ndarray, steps: int = 12, ridge: float = 0.1) -> np.ndarray:
     """Weights of a logistic regression (the last is the constant) by Newton's method."""
     x = np.column_stack([features, np.ones(len(features))])
     weights = np.zeros(x.shape[1])
@@ -138,7 +139,7 @@ def fit_toxicity(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     counts = np.zeros((len(heard), len(voters)))
     for i, r in enumerate(heard):
         counts[i, r["voter"]] = r["times"]
-    return voters, fit_linear(np.log1p(counts), label_model((counts > 0).astype(float)))
+    return voters, fit_linear(np.log2(1 + counts), label_model((counts > 0).astype(float)))
 
 
 def score_toxicity(docs: DataFrame, fitted: tuple[np.ndarray, np.ndarray], text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -151,7 +152,7 @@ def score_toxicity(docs: DataFrame, fitted: tuple[np.ndarray, np.ndarray], text_
     def start():
         def run(texts: pa.Array) -> dict[str, np.ndarray]:
             text, voter, times = occurrences(texts, voters)
-            sums = np.bincount(text, weights=np.log1p(times) * weights[voter], minlength=len(texts))
+            sums = np.bincount(text, weights=np.log2(1 + times) * weights[voter], minlength=len(texts))
             return {"score": 1 / (1 + np.exp(-np.clip(sums + weights[-1], -30, 30)))}
 
         return run
