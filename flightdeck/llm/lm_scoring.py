@@ -47,42 +47,45 @@ class Model:
     @staticmethod
     def new(words: np.ndarray, shares: np.ndarray) -> Model:
         draw = np.random.default_rng(7)
-        n = len(shares)
-        return Model(words, draw.normal(0, 0.1, (n, SIZE)), draw.normal(0, 0.1, (n, SIZE)), np.ones((CONTEXT, SIZE)), np.log(shares))
+        vectors = draw.normal(0, 0.1, (2, len(shares), SIZE)).astype(np.float32)
+        return Model(words, *vectors, np.ones((CONTEXT, SIZE), np.float32), np.log(shares).astype(np.float32))
 
     def parameters(self) -> list[np.ndarray]:
         return [self.context, self.target, self.places, self.constant]
 
     def hidden(self, before: np.ndarray) -> np.ndarray:
-        return sum(self.places[j] * self.context[before[:, j]] for j in range(CONTEXT))
+        return sum((self.places[j] * self.context).take(before[:, j], 0) for j in range(CONTEXT))
 
     def log_probabilities(self, before: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Natural log probability of each class after the classes before it, normalised over all."""
         out = np.empty(len(classes))
-        target, constant = self.target.T.astype(np.float32), self.constant.astype(np.float32)
         for a in range(0, len(classes), BATCH):
-            scores = self.hidden(before[a : a + BATCH]).astype(np.float32) @ target + constant
-            top = scores.max(1)
-            total = np.log(np.exp(scores - top[:, None]).sum(1)) + top
-            out[a : a + BATCH] = scores[np.arange(len(scores)), classes[a : a + BATCH]] - total
+            scores = self.hidden(before[a : a + BATCH]) @ self.target.T
+            scores += self.constant
+            scores -= scores.max(1)[:, None]
+            chosen = scores[np.arange(len(scores)), classes[a : a + BATCH]]
+            out[a : a + BATCH] = chosen - np.log(np.exp(scores, out=scores).sum(1))
         return out
 
     def train(self, before: np.ndarray, classes: np.ndarray, shares: np.ndarray, draw: np.random.Generator, squares: list[np.ndarray]) -> None:
         """One pass of noise-contrastive estimation; the words of a batch share their noise words."""
-        offset = np.log(NOISE * shares)
+        offset = np.log(NOISE * shares).astype(np.float32)
+        sampled = draw.choice(len(shares), (len(classes) // BATCH + 1, NOISE), p=shares)
         for a in range(0, len(classes), BATCH):
             seen, word = before[a : a + BATCH], classes[a : a + BATCH]
-            noise = draw.choice(len(shares), NOISE, p=shares)
+            noise = sampled[a // BATCH]
             hidden = self.hidden(seen)
-            true = (hidden * self.target[word]).sum(1) + self.constant[word] - offset[word]
+            wanted = self.target.take(word, 0)
+            true = np.einsum("ij,ij->i", hidden, wanted) + self.constant[word] - offset[word]
             false = hidden @ self.target[noise].T + self.constant[noise] - offset[noise]
             up = sigmoid(-true)
             down = sigmoid(false)
-            pull = up[:, None] * self.target[word] - down @ self.target[noise]
+            pull = up[:, None] * wanted - down @ self.target[noise]
             target = sums(word, up[:, None] * hidden, len(shares)) - sums(noise, down.T @ hidden, len(shares))
             constant = np.bincount(word, up, len(shares)) - np.bincount(noise, down.sum(0), len(shares))
-            context = sum(sums(seen[:, j], pull * self.places[j], len(shares)) for j in range(CONTEXT))
-            places = np.stack([(pull * self.context[seen[:, j]]).sum(0) for j in range(CONTEXT)])
+            pulls = [sums(seen[:, j], pull, len(shares)) for j in range(CONTEXT)]
+            context = sum(x * place for x, place in zip(pulls, self.places))
+            places = np.stack([(x * self.context).sum(0) for x in pulls])
             for value, slope, square in zip(self.parameters(), [context, target, places, constant], squares):
                 slope = slope / len(word)
                 square += slope**2
@@ -95,11 +98,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def sums(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     """Add up values by row number."""
-    order = np.argsort(rows, kind="stable")
+    order = np.argsort(rows, kind="stable")  # a radix sort, as row numbers have 16 bits
     ordered = rows[order]
     starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    out = np.zeros((n, values.shape[1]))
-    out[ordered[starts]] = np.add.reduceat(values[order], starts)
+    out = np.zeros((n, values.shape[1]), values.dtype)
+    out[ordered[starts]] = np.add.reduceat(values.take(order, 0), starts)
     return out
 
 
@@ -108,11 +111,12 @@ def sequences(words: Words, hashes: np.ndarray, vocabulary: np.ndarray) -> tuple
     at, known = find(vocabulary, hashes)
     other, end = len(vocabulary), len(vocabulary) + 1
     ends = words.first[1:] + np.arange(len(words.first) - 1)
-    classes = np.insert(np.where(known, at, other), words.first[1:], end)
+    classes = np.insert(np.where(known, at, other).astype(np.uint16), words.first[1:], end)
     place = np.arange(len(classes)) - np.repeat(np.concatenate([[0], ends[:-1] + 1]), words.counts + 1)
-    before = np.empty((len(classes), CONTEXT), np.int64)
+    before = np.full((CONTEXT, len(classes)), end, np.uint16)
     for j in range(CONTEXT):
-        before[:, j] = np.where(place > j, np.concatenate([np.full(min(j + 1, len(classes)), end), classes[: -(j + 1)]]), end)
+        before[j, j + 1 :] = np.where(place[j + 1 :] > j, classes[: -(j + 1)], end)
+    before = before.T
     return classes, before, ends
 
 
@@ -208,7 +212,7 @@ def fit(rows: DataFrame, model: Model, shares: np.ndarray) -> Model:
                 model.train(before, classes, shares, draw, squares)
                 tokens += len(classes)
         if tokens:
-            values = np.concatenate([x.ravel() for x in model.parameters()])
+            values = np.concatenate([x.ravel() for x in model.parameters()]).astype(float)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values * tokens), pa.array(np.full(len(values), tokens))], ["place", "value", "tokens"])
 
     trained = rows.select("text").mapInArrow(run, "place long, value double, tokens long").groupBy("place").agg(F.sum("value") / F.sum("tokens")).collect()
