@@ -3,7 +3,7 @@
 * high-water marks: the newest load time or business date already in a target;
 * ``upsert``: replace rows matched by key (NULL-safe) and add the rest, never delete;
 * ``PartitionedTable.merge``: apply an upsert by rewriting only the partitions the
-  changes touch, with dynamic partition overwrite;
+  changes touch, into a new folder that becomes visible in one step;
 * schema evolution: append new source columns, or ignore them.
 
 Every key contains its business date, so a row never moves between partitions, and a
@@ -13,6 +13,7 @@ daily merge reads and rewrites a few months however large the table grows.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SCHEMA_FOLDER = "_table_schema"
+VERSIONS = "_versions"
 
 APPEND_NEW_COLUMNS = "append_new_columns"
 IGNORE_NEW_COLUMNS = "ignore"
@@ -73,38 +74,53 @@ def rows_after_time(source: DataFrame, column: str, mark_micros: int | None) ->
 
 @dataclass
 class PartitionedTable:
-    """A keyed table stored as Parquet partitioned by one derived column."""
+    """A keyed table stored as Parquet partitioned by one derived column.
+
+    Every write goes to a folder of its own (``run=<id>``) and touches no stored file. Then one
+    small file, the next version, names the schema and, for each partition, the run that holds
+    its rows. A write that stops before that leaves the table as it was; its folder is never
+    read. Only one job may write to a table at a time: a second one fails when it tries to add
+    the same version.
+    """
 
     spark: SparkSession
     path: str
     partition_column: str
 
-    def stored_schema(self) -> StructType | None:
-        """The table's schema as last recorded (one small file), or None before the first write.
-
-        Keeping the schema beside the data lets readers skip merging every file footer,
-        and records columns added by schema evolution for files written before them.
-        """
+    def version(self) -> dict | None:
+        """The newest version (number, schema, partitions), or None before the first write."""
         try:
-            text = self.spark.read.text(f"{self.path}/{SCHEMA_FOLDER}").first()
-        except AnalysisException:
+            texts = self.spark.read.text(f"{self.path}/{VERSIONS}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        return None if text is None else StructType.fromJson(json.loads(text[0]))
-
-    def _record_schema(self, df: DataFrame) -> None:
-        fields = [f for f in df.schema.fields if f.name != self.partition_column]
-        fields += [f for f in df.schema.fields if f.name == self.partition_column]
-        text = json.dumps(StructType(fields).jsonValue())
-        self.spark.createDataFrame([(text,)], "schema string").coalesce(1).write.mode("overwrite").text(
-            f"{self.path}/{SCHEMA_FOLDER}"
+        newest = texts.orderBy(F.desc("number")).first()
+        return None if newest is None else {"number": newest["number"], **json.loads(newest["value"])}
+
+    def _publish(self, run: str, schema: StructType, before: dict | None) -> None:
+        """Make the partitions of a finished run part of the table, in place of ``before``'s."""
+        fields = [f for f in schema.fields if f.name != self.partition_column]
+        fields += [f for f in schema.fields if f.name == self.partition_column]
+        written = self.spark.read.schema(StructType(fields)).parquet(f"{self.path}/run={run}").inputFiles()
+        names = {f.split(f"/{self.partition_column}=")[1].split("/")[0] for f in written if f"/{self.partition_column}=" in f}
+        partitions = (before or {}).get("partitions", {}) | {name: run for name in names}
+        text = json.dumps({"schema": StructType(fields).jsonValue(), "partitions": partitions})
+        number = before["number"] + 1 if before else 1
+        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(
+            f"{self.path}/{VERSIONS}/number={number}"
         )
 
     def read(self) -> DataFrame | None:
         """The stored table, or None when nothing has been written yet."""
-        schema = self.stored_schema()
-        if schema is None:
+        version = self.version()
+        if version is None:
             return None
-        return self.spark.read.schema(schema).parquet(self.path)
+        schema = StructType.fromJson(version["schema"])
+        paths = [f"{self.path}/run={run}/{self.partition_column}={name}" for name, run in version["partitions"].items()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.fieldNames())
 
     def columns(self) -> list[str] | None:
         table = self.read()
@@ -126,8 +142,14 @@ class PartitionedTable:
     def overwrite(self, df: DataFrame, partition_value: Column, keys: Sequence[str] = ()) -> None:
         """Replace the whole table, clustered by partition and then ``keys``."""
         rows = self._clustered(df.withColumn(self.partition_column, partition_value), keys)
-        rows.write.mode("overwrite").partitionBy(self.partition_column).parquet(self.path)
-        self._record_schema(rows)
+        before = self.version()
+        run = self._write(rows)
+        self._publish(run, rows.schema, before and before | {"partitions": {}})
+
+    def _write(self, rows: DataFrame) -> str:
+        run = uuid.uuid4().hex
+        rows.write.partitionBy(self.partition_column).parquet(f"{self.path}/run={run}")
+        return run
 
     def merge(
         self,
@@ -167,13 +189,8 @@ class PartitionedTable:
                 touched_rows = existing.where(selector)
                 merged = (combine or (lambda old, new: upsert(old, new, keys)))(touched_rows, changes)
             merged = self._clustered(merged, keys)
-            (
-                merged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(self.partition_column)
-                .parquet(self.path)
-            )
-            self._record_schema(merged)
+            before = self.version()
+            self._publish(self._write(merged), merged.schema, before)
             if summary["null_partition_rows"]:
                 touched.append(None)
             return touched, summary["tracked"]

@@ -18,7 +18,6 @@ from flightdeck.functions import hours_between, severe_weather_flag, utc_timesta
 from flightdeck.functions.labels import DAILY_STATUSES, DELAY_CATEGORIES, SEASONS, UTILIZATION_LEVELS
 from flightdeck.operators import checks
 from flightdeck.operators.checks import pair_broken
-from flightdeck.operators.joins import broadcast_if_bounded
 
 # Landing ranges (inclusive) of the feed rules.
 FLIGHT_NUMBER_RANGE = (100, 9999)
@@ -34,7 +33,7 @@ def with_membership(df: DataFrame, column: str, codes: DataFrame, code_column: s
 
     NULL values get NULL, so set rules ignore them.
     """
-    listed = broadcast_if_bounded(codes.select(F.col(code_column).alias(f"__{flag}")).where(F.col(f"__{flag}").isNotNull()).distinct())
+    listed = codes.select(F.col(code_column).alias(f"__{flag}")).where(F.col(f"__{flag}").isNotNull()).distinct()
     joined = df.join(listed, F.col(column) == F.col(f"__{flag}"), "left")
     return joined.withColumn(flag, F.when(F.col(column).isNotNull(), F.col(f"__{flag}").isNotNull())).drop(f"__{flag}")
 

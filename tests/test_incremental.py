@@ -1,10 +1,15 @@
 """Laws of the incremental facts, checked against brute force on real loads."""
 
+import os
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
+from flightdeck.operators.incremental import PartitionedTable
 from flightdeck.plans import facts, staging
 from flightdeck.plans.facts import FLEET_FACT, FLIGHT_FACT, WEATHER_FACT
+from flightdeck.sources.ingest import FEEDS as FEED_SCHEMAS, ingest_new_files
 from flightdeck.sources.storage import new_run_dir
 from flightdeck.sources.tables import read_table
 from tests.conftest import SF
@@ -75,28 +80,54 @@ def test_new_columns_are_appended_or_ignored(spark):
 
 
 def test_merge_rewrites_only_touched_partitions(spark):
-    import glob
-    import os
-
-    raw = read_table(spark, SF, "weather_rows")
-    silver = staging.stage_weather(raw)
+    silver = staging.stage_weather(read_table(spark, SF, "weather_rows"))
     table = WEATHER_FACT.table(spark, new_run_dir(spark, "test_touched"))
     facts.full_refresh(WEATHER_FACT, table, silver)
-    root = table.path.replace("file:", "")
-
-    def files():
-        listing = {}
-        for folder in glob.glob(os.path.join(root, "fact_month=*")):
-            listing[os.path.basename(folder)] = sorted(os.listdir(folder))
-        return listing
-
-    before = files()
+    before = table.version()["partitions"]
     correction = silver.where("observation_date = DATE'2026-03-10'").withColumn("avg_temp_c", F.lit(99.0))
     table.merge(WEATHER_FACT.to_fact(correction), WEATHER_FACT.key, WEATHER_FACT.partition_value())
-    after = files()
+    after = table.version()["partitions"]
     assert set(before) == set(after)
-    changed = {month for month in before if before[month] != after[month]}
-    assert changed == {"fact_month=202603"}
+    assert {month for month in before if before[month] != after[month]} == {"202603"}
     fact = facts.read_fact(WEATHER_FACT, table)
     assert fact.where("observation_date = DATE'2026-03-10' AND avg_temp_c <> 99.0").count() == 0
     assert fact.count() == silver.count()
+
+
+@pytest.mark.parametrize("step", ["_write", "_publish"])
+def test_no_row_is_lost_when_a_merge_stops_halfway(spark, monkeypatch, step):
+    table = PartitionedTable(spark, new_run_dir(spark, "test_stopped"), "month")
+    rows = lambda *values: spark.createDataFrame(values, "id int, month int, value string").drop("month")
+    month = F.when(F.col("id") < 10, 1)
+    table.merge(rows((1, 1, "a"), (2, 1, "b"), (10, None, "c")), ["id"], month)
+
+    whole = getattr(PartitionedTable, step)
+
+    def stopped(self, *args):
+        if step == "_write":
+            whole(self, *args)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(PartitionedTable, step, stopped)
+        with pytest.raises(OSError):
+            table.merge(rows((2, 1, "new"), (3, 1, "d")), ["id"], month)
+    read = lambda: {(r.id, r.value) for r in table.read().collect()}
+    assert read() == {(1, "a"), (2, "b"), (10, "c")}
+    table.merge(rows((2, 1, "new"), (3, 1, "d")), ["id"], month)
+    assert read() == {(1, "a"), (2, "new"), (3, "d"), (10, "c")}
+
+
+def test_files_older_than_the_newest_by_weeks_are_loaded(spark, tmp_path):
+    schema = FEED_SCHEMAS["flights"][0]
+
+    def land(name, days_ago):
+        folder = tmp_path / "landing" / name
+        spark.createDataFrame([tuple(None for _ in schema)], schema).write.parquet(str(folder))
+        then = time.time() - days_ago * 86400
+        for file in folder.glob("*.parquet"):
+            os.utime(file, (then, then))
+        return ingest_new_files(spark, "flights", f"{tmp_path}/landing/*/*.parquet", f"{tmp_path}/bronze", f"{tmp_path}/progress").count()
+
+    assert land("new", 0) == 1
+    assert land("old", 30) == 2
