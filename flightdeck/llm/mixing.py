@@ -23,7 +23,7 @@ LETTERS = "abcdefghijklmnopqrstuvwxyzäöüßéèêçàùôíóñúá"
 #: Letters that a text is taken to testify with, whatever its length; it keeps posteriors soft.
 EVIDENCE = 6
 MAX_STEPS = 50
-#: Steps end when every domain's total is within this share of its target.
+#: Steps end when the misses of all domains, as a share of the mix, are below this or fall by less.
 TOLERANCE = 1e-4
 
 TARGETS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
@@ -97,10 +97,13 @@ def fit_rates(members: DataFrame, weights: list[float], least: float = 0.0) -> C
         return rate
     size = max(least * s / w * sum(there) for s, w in zip(start, there) if w) if least else sum(start)
     wanted = [size * w / sum(there) for w in there]
+    before = math.inf
     for _ in range(MAX_STEPS):
         misses = [(n - t) / s if s > 0 else 0.0 for n, t, s in zip(now, wanted, start)]
-        if all(abs(m) * s <= TOLERANCE * size for m, s in zip(misses, start)):
+        missed = sum(abs(m) * s for m, s in zip(misses, start)) / size
+        if missed <= TOLERANCE or before - missed <= TOLERANCE:
             break
+        before = missed
         step = reduce(add, [F.col("posterior")[j] * F.lit(m) for j, m in enumerate(misses)])
         rate = F.greatest(F.lit(float(least)), rate - step)
         now = totals(rate)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: A slice ends with the text that takes it past so many bytes.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def per_text(docs: DataFrame, text_col: str, start: Callable[[], Callable[[pa.Array], dict]], columns: str, keep: list[str] | None = None) -> DataFrame:
