@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from .graphs import stored
 
-#: Features: how often each of these characters stands in a text.
-LETTERS = "abcdefghijklmnopqrstuvwxyzäöüßéèêçàùôíóñúá"
+#: Features: how often each of these characters stands in a text. Common ones come first, since
+#: counting a letter takes it out of the text that is searched for the next ones.
+LETTERS = "etanisrodlhucmpgfbvywkzqxjéäüáíóößñúèàçêôù"
 #: Letters that a text is taken to testify with, whatever its length; it keeps posteriors soft.
 EVIDENCE = 6
+#: The classifier learns from all texts of a domain or, if there are more, from about so many.
+FIT_ROWS = 5000
 MAX_STEPS = 50
 #: Steps end when the misses of all domains, as a share of the mix, are below this or fall by less.
 TOLERANCE = 1e-4
@@ -32,17 +35,31 @@ TARGETS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 def with_letters(rows: DataFrame) -> DataFrame:
     """Replace the column text by letters, an array with the number of each of LETTERS in it."""
     rows = rows.withColumn("text", F.lower(F.coalesce("text", F.lit(""))))
-    counts = [((F.octet_length("text") - F.octet_length(F.replace("text", F.lit(c)))) / len(c.encode())).cast("int") for c in LETTERS]
-    return rows.withColumn("letters", F.array(*counts)).drop("text")
+    whole = F.struct(F.col("text").alias("rest"), F.array().cast("array<int>").alias("sizes"))
+
+    def take_out(found: Column, letter: Column) -> Column:
+        return F.struct(F.replace(found["rest"], letter).alias("rest"), F.array_append(found["sizes"], F.octet_length(found["rest"])).alias("sizes"))
+
+    def sizes(found: Column) -> Column:
+        return F.array_append(found["sizes"], F.octet_length(found["rest"]))
+
+    rows = rows.withColumn("sizes", F.aggregate(F.array(*map(F.lit, LETTERS)), whole, take_out, sizes)).drop("text")
+    counts = [((F.col("sizes")[i] - F.col("sizes")[i + 1]) / len(c.encode())).cast("int") for i, c in enumerate(LETTERS)]
+    return rows.withColumn("letters", F.array(*counts)).drop("sizes")
 
 
 def fit_domains(labelled: DataFrame, domains: list[str]) -> dict[str, list[int]]:
     """How often each letter stands in the texts of each domain, the classifier's only parameters.
 
-    labelled has the columns domain and text; other domains and null ones are left out. The
-    whole table is summed up, and one row for each domain comes back.
+    labelled has the columns domain and text; other domains and null ones are left out. Of a
+    domain with over FIT_ROWS texts, the hash of a text decides whether it counts. One row for
+    each domain comes back.
     """
-    counted = with_letters(labelled.where(F.col("domain").isin(domains)).select("domain", "text"))
+    labelled = labelled.where(F.col("domain").isin(domains)).select("domain", "text")
+    share = F.lit(1.0)
+    for r in labelled.groupBy("domain").agg(F.count("*").alias("n")).collect():
+        share = F.when(F.col("domain") == r["domain"], min(1.0, FIT_ROWS / r["n"])).otherwise(share)
+    counted = with_letters(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000))
     sums = counted.groupBy("domain").agg(*[F.sum(F.col("letters")[i]).alias(f"n{i}") for i in range(len(LETTERS))]).collect()
     found = {r["domain"]: [r[f"n{i}"] + 1 for i in range(len(LETTERS))] for r in sums}
     return {d: found.get(d, [1] * len(LETTERS)) for d in domains}
