@@ -42,12 +42,12 @@ def rounded_sum(column: Column | str, places: int = 2) -> Column:
 
 
 def rounded_share(part: Column, whole: Column, places: int) -> Column:
-    """``part / whole * 100`` rounded half-up, NULL when ``whole`` is 0 or NULL.
+    """A count as a percentage of another, rounded half-up on its exact value: 23 of 80 is 28.8.
 
-    Computed in double arithmetic in this order, the convention reporting SQL uses for
-    percentages of counts.
+    NULL when ``whole`` is 0 or NULL.
     """
-    return F.when(whole != 0, F.round(part / whole.cast("double") * F.lit(100), places))
+    exact = part.cast("decimal(20,0)") * 100 / whole.cast("decimal(20,0)")
+    return F.when(whole != 0, F.round(exact, places).cast("double"))
 
 
 def count_where(condition: Column) -> Column:

@@ -5,16 +5,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from flightdeck.jobs.quality_checks import dimension_frames
 from flightdeck.operators import checks
 from flightdeck.operators.scd import scd2_from_snapshots
 from flightdeck.plans import dimensions, marts, quality, staging
 from flightdeck.plans.facts import FLEET_FACT, FLIGHT_FACT, WEATHER_FACT
-from flightdeck.schemas import FLEET_KEY, FLIGHT_KEY, FLIGHT_RAW_KEY, WEATHER_KEY
+from flightdeck.schemas import FLEET_KEY, FLIGHT_KEY, FLIGHT_LANDING, FLIGHT_RAW_KEY, WEATHER_KEY
 from flightdeck.sources import landing
 from flightdeck.sources.storage import new_run_dir
-from flightdeck.sources.tables import materialize, read_table, write_clustered
+from flightdeck.sources.tables import materialize, read_if_exists, read_table, write_clustered
 
 # The time the freshness report is taken at.
 FRESHNESS_AS_OF = "2027-01-03 12:00:00"
@@ -48,23 +49,17 @@ def validate_fleet_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split raw flights into clean rows and rule-tagged quarantined rows.
-
-    One pass tags every row and writes it once, partitioned by ``quarantined``: the
-    ``quarantined=false`` folder is the clean raw table and ``quarantined=true`` the
-    quarantine table with each row's failed rules.
-    """
+    """Split raw flights into two tables: clean rows as they came, and quarantined rows with
+    the rules that each breaks. Returns both."""
     raw = read_table(spark, tables_dir, "flight_rows")
     flagged, rules = _flight_rules(spark, tables_dir)
     tagged = flagged.withColumn("failed_rules", quality.failed_rule_names(rules)).select(*raw.columns, "failed_rules")
-    tagged = tagged.withColumn("quarantined", F.size("failed_rules") > 0)
-    root = f"{new_run_dir(spark, 'quarantine_flight_rows')}/flights_raw"
-    stored = materialize(tagged, root, partition_by=["quarantined"])
-    clean = stored.where(~F.col("quarantined")).select(*raw.columns)
-    held = stored.where(F.col("quarantined"))
-    empty_rules = F.array().cast("array<string>")
-    return clean.withColumn("failed_rules", empty_rules).withColumn("quarantined", F.lit(False)).unionByName(
-        held.select(*raw.columns, "failed_rules", "quarantined")
+    run_dir = new_run_dir(spark, "quarantine_flight_rows")
+    clean = materialize(tagged.where(F.size("failed_rules") == 0).select(*raw.columns), f"{run_dir}/flights_raw")
+    held = materialize(tagged.where(F.size("failed_rules") > 0), f"{run_dir}/flights_quarantine")
+    no_rules = F.array().cast("array<string>")
+    return clean.select("*", no_rules.alias("failed_rules"), F.lit(False).alias("quarantined")).unionByName(
+        held.withColumn("quarantined", F.lit(True))
     )
 
 
@@ -73,10 +68,38 @@ def land_validated_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     landing_dir = f"{new_run_dir(spark, 'land_validated_flights')}/landing/flights"
     flagged, rules = _flight_rules(spark, tables_dir)
     landing.land_passing_batches(flagged, rules, landing_dir, landing.to_flight_landing)
-    landed = spark.read.parquet(landing_dir)
+    schema = StructType([*FLIGHT_LANDING.fields, StructField("run_date", DateType())])
+    landed = read_if_exists(spark, landing_dir, schema)
+    if landed is None:  # no batch passed
+        landed = spark.createDataFrame([], schema)
     return landed.select("run_date", *landing.FLIGHT_LANDING_NAMES.values())
 
 
+def land_daily_feeds(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Land the batches of all three feeds that pass their rules, and report every batch.
+
+    A day may be built once it has a batch of each feed and all its batches passed. Give
+    the same ``landing_root`` each day; batches landed there before are not written again.
+    """
+    run_dir = new_run_dir(spark, "land_daily_feeds")
+    airports = read_table(spark, tables_dir, "airports")
+    feeds = {
+        "flights": (_flight_rules(spark, tables_dir), landing.to_flight_landing),
+        "weather": (quality.weather_rules(read_table(spark, tables_dir, "weather_rows"), airports), landing.to_weather_landing),
+        "fleet": (quality.fleet_rules(read_table(spark, tables_dir, "fleet_days"), airports), landing.to_fleet_landing),
+    }
+    reports = []
+    for feed, ((flagged, rules), to_landing) in feeds.items():
+        judged = materialize(landing.judge_batches(flagged, rules), f"{run_dir}/judged/{feed}")
+        landing.land_new_batches(flagged, judged, f"{landing_root or run_dir}/{feed}", to_landing)
+        reports.append(judged.withColumn("feed", F.lit(feed)))
+    batches = checks.union_reports(reports)
+    complete = (F.count_distinct("feed") == len(feeds)) & F.bool_and("landed")
+    return batches.join(batches.groupBy("run_date").agg(complete.alias("build_allowed")), "run_date").select(
+        "feed", "_source_file", "run_date", "row_count", "failed_rules", "landed", "build_allowed"
+    )
+
+
 def fleet_count_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw utilization rows with inconsistent flight counts, one row per broken rule."""
     return quality.fleet_count_violations(read_table(spark, tables_dir, "fleet_days"))

@@ -8,7 +8,7 @@ SELECT
     {exact_mean(dep_delay_minutes, 1)} AS avg_dep_delay_minutes,
     {exact_mean(arr_delay_minutes, 1)} AS avg_arr_delay_minutes,
     count(*) FILTER (WHERE delay_category = 'major_delay') AS major_delay_flights,
-    round(count(*) FILTER (WHERE delay_category IN ('minor_delay', 'major_delay')) / CAST(count(*) AS DOUBLE) * 100, 1)
+    CAST((count(*) FILTER (WHERE delay_category IN ('minor_delay', 'major_delay')) * 2000 + count(*)) // (2 * count(*)) AS DOUBLE) / 10
         AS pct_flights_delayed
 FROM stg
 GROUP BY 1, 2

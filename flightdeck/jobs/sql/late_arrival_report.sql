@@ -10,5 +10,5 @@ WITH lags AS (
     FROM fleet_days WHERE fl_date IS NOT NULL
 )
 SELECT feed, lag_days, count(*) AS row_count,
-    round(count(*) / CAST(sum(count(*)) OVER (PARTITION BY feed) AS DOUBLE) * 100, 2) AS share_pct
+    CAST((count(*) * 20000 + sum(count(*)) OVER (PARTITION BY feed)) // (2 * sum(count(*)) OVER (PARTITION BY feed)) AS DOUBLE) / 100 AS share_pct
 FROM lags GROUP BY 1, 2

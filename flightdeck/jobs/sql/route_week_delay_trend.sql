@@ -8,7 +8,7 @@ WITH weekly AS (
     GROUP BY 1, 2, 3
 ),
 shares AS (
-    SELECT *, round(delayed_flights / CAST(total_flights AS DOUBLE) * 100, 1) AS pct_flights_delayed FROM weekly
+    SELECT *, CAST((delayed_flights * 2000 + total_flights) // (2 * total_flights) AS DOUBLE) / 10 AS pct_flights_delayed FROM weekly
 )
 SELECT *, round(pct_flights_delayed
         - lag(pct_flights_delayed) OVER (PARTITION BY origin_airport, dest_airport ORDER BY week_start), 1)

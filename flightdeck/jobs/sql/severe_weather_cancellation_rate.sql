@@ -10,9 +10,7 @@ SELECT airport_code,
     count(*) FILTER (WHERE has_severe_weather AND is_cancelled) AS severe_cancelled,
     count(*) FILTER (WHERE NOT has_severe_weather) AS calm_flights,
     count(*) FILTER (WHERE NOT has_severe_weather AND is_cancelled) AS calm_cancelled,
-    CASE WHEN count(*) FILTER (WHERE has_severe_weather) > 0 THEN round(count(*) FILTER (WHERE has_severe_weather AND is_cancelled)
-        / CAST(count(*) FILTER (WHERE has_severe_weather) AS DOUBLE) * 100, 2) END AS severe_cancel_pct,
-    CASE WHEN count(*) FILTER (WHERE NOT has_severe_weather) > 0 THEN round(count(*) FILTER (WHERE NOT has_severe_weather AND is_cancelled)
-        / CAST(count(*) FILTER (WHERE NOT has_severe_weather) AS DOUBLE) * 100, 2) END AS calm_cancel_pct
+    CASE WHEN count(*) FILTER (WHERE has_severe_weather) > 0 THEN CAST((count(*) FILTER (WHERE has_severe_weather AND is_cancelled) * 20000 + count(*) FILTER (WHERE has_severe_weather)) // (2 * count(*) FILTER (WHERE has_severe_weather)) AS DOUBLE) / 100 END AS severe_cancel_pct,
+    CASE WHEN count(*) FILTER (WHERE NOT has_severe_weather) > 0 THEN CAST((count(*) FILTER (WHERE NOT has_severe_weather AND is_cancelled) * 20000 + count(*) FILTER (WHERE NOT has_severe_weather)) // (2 * count(*) FILTER (WHERE NOT has_severe_weather)) AS DOUBLE) / 100 END AS calm_cancel_pct
 FROM paired
 GROUP BY 1

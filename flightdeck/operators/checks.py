@@ -103,6 +103,15 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, field:
     )
 
 
+def orphan_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Values that break :func:`check_relationship`, with their number of child rows, ``n``.
+
+    Rows are counted by value before the join, so a frequent value reaches it as one row.
+    """
+    counted = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return check_relationship(counted, column, parent, field)
+
+
 def distinct_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct key tuples rendered as text, named ``key_1`` .. ``key_n``."""
     return df.select(*(F.col(c).cast("string").alias(f"key_{i}") for i, c in enumerate(columns, 1))).distinct()
@@ -131,9 +140,9 @@ def row_rules_report(df: DataFrame, model: str, rules: Sequence[RowRule]) -> Dat
     return _finish(stacked.withColumn("model", F.lit(model)))
 
 
-def count_report(model: str, check_name: str, kind: str, column: str, violations: DataFrame, blocking: bool = False) -> DataFrame:
-    """A one-row report of how many rows a set-based check returned."""
-    counted = violations.agg(F.count(F.lit(1)).alias("failing_rows"))
+def count_report(model: str, check_name: str, kind: str, column: str, violations: DataFrame, blocking: bool = False, rows: str = "count(1)") -> DataFrame:
+    """A one-row report of how many rows a set-based check returned, or of the aggregate ``rows`` over them."""
+    counted = violations.agg(F.expr(rows).alias("failing_rows"))
     return _finish(
         counted.select(
             F.lit(model).alias("model"),

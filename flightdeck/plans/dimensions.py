@@ -120,6 +120,19 @@ def aircraft_change_log(history: DataFrame) -> DataFrame:
     return with_previous.where(F.col("__version") > 1).drop("__version")
 
 
+def weather_star_view(weather: DataFrame, airports: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Staged weather with airport and calendar attributes attached."""
+    place = ["airport_name", "city", "state", "country", "timezone"]
+    day = ["month_name", "day_name", "is_weekend"]
+    view = weather.withColumn("date_key", date_key("observation_date"))
+    view = star_join(view, airports, "airport_code", "airport_code", {c: c for c in place})
+    view = star_join(view, calendar, "observation_date", "date_day", {c: c for c in day})
+    return view.select(
+        "date_key", "observation_date", "airport_code", "avg_temp_c", "precipitation_mm", "avg_wind_speed_kmh",
+        "visibility_km", "has_severe_weather", "season", *place, *day,
+    )
+
+
 def flight_star_view(flights: DataFrame, carriers: DataFrame, airports: DataFrame, calendar: DataFrame) -> DataFrame:
     """Staged flights with carrier, both airport roles and calendar attributes attached."""
     view = flights.withColumn("date_key", date_key("flight_date"))

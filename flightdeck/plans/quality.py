@@ -258,8 +258,8 @@ def primary_key_violations(table: str, df: DataFrame, column: str) -> DataFrame:
 
 def foreign_key_violations(table: str, child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows with a non-NULL value absent from the parent key."""
-    orphans = checks.check_relationship(child.select(column), column, parent, parent_column)
-    return orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+    orphans = checks.orphan_keys(child, column, parent, parent_column)
+    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit("foreign_key").alias("kind"),
         F.col("violations").cast("long"),
     )
@@ -339,7 +339,7 @@ def _relationships(name, fact, dims, links) -> list[DataFrame]:
     return [
         checks.count_report(
             name, f"relationships_{column}", "relationships", column,
-            checks.check_relationship(fact.select(column), column, dims[dim], field),
+            checks.orphan_keys(fact, column, dims[dim], field), rows="coalesce(sum(n), 0)",
         )
         for column, dim, field in links
     ]

@@ -56,17 +56,16 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_clustered(df: DataFrame, path: str, columns: Sequence[str], tie_breakers: Sequence[str] = ()) -> DataFrame:
+def write_clustered(df: DataFrame, path: str, columns: Sequence[str], then_by: Sequence[str] = ()) -> DataFrame:
     """Rewrite ``df`` range-clustered on ``columns`` so files cover disjoint value ranges.
 
-    Range partitioning on the cluster columns followed by ``tie_breakers`` lets a very
-    large single value spread over several adjacent files instead of one task; within a
-    file rows are sorted, so Parquet min/max statistics let a filtered scan skip files.
+    No value of ``columns`` is cut between two files. Within a file rows are sorted by
+    ``columns`` and ``then_by``, so Parquet min/max statistics let a filtered scan skip
+    files and row groups.
     """
-    order = [*columns, *tie_breakers]
     (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(*columns)
+        .sortWithinPartitions(*columns, *then_by)
         .write.mode("overwrite")
         .parquet(path)
     )
