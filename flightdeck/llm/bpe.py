@@ -24,7 +24,7 @@ import regex
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 
-from .encode import WordEncoder
+from .encode import WordEncoder, in_a_row
 from .texts import per_text
 from .words import pieces
 
@@ -156,10 +156,10 @@ class WordBpe:
             out += [self.special[part]] if part in self.special else self.encode_plain(part)
         return out
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.kept) > 500_000:
             self.kept.clear()
-        return [self.encode(x) for x in words]
+        return in_a_row([self.encode(x) for x in words])
 
 
 def byte_letters() -> dict[int, str]:

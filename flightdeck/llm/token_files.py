@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.window import Window
 
 from ..sources.storage import new_run_dir
 from .bpe import read_definition
-from .encode import WordEncoder
+from .encode import WordEncoder, encode_together
 from .texts import cuts
 
 #: Parquet settings: ids of a vocabulary below 2**16 pack into 16 bits each through a dictionary;
@@ -46,7 +47,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str | None, end_id: int, path:
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         tokenizer = tokenizers.Tokenizer.from_str(definition.value)
-        encode = WordEncoder(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        encode = WordEncoder(partial(encode_together, tokenizer))
         passed = 0
         for batch in batches:
             for a, b in cuts(batch["text"]):
@@ -67,12 +68,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a token folder, with start counted over all files: doc_id, start, n_tokens, ids.
 
     Spark numbers its files in the order of their ids. The number of tokens in each file comes
-    from a narrow read, one row for each file.
+    from a narrow read. It is one row for each file, at most as many as a shuffle has partitions,
+    so the ids stay where they are while it is sent to them.
     """
     files = spark.read.parquet(path).select(F.col("_metadata.file_name").alias("file"), "n_tokens", "start", "doc_id", "ids")
     sizes = files.groupBy("file").agg(F.max(F.col("start") + F.col("n_tokens")).alias("size"))
     before = F.sum("size").over(Window.orderBy("file")) - F.col("size")
-    return files.join(sizes.select("file", before.alias("before")), "file").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    return files.join(F.broadcast(sizes.select("file", before.alias("before"))), "file").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def stored_token_digests(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None, end_id: int = 1) -> DataFrame:

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from flightdeck.llm import fingerprints
 from flightdeck.llm.bpe import WordBpe, encode_and_decode, ids_and_text_digests
+from flightdeck.llm.encode import encode_together
 from flightdeck.llm.fingerprints import edit_sensitivity, fingerprint
 from flightdeck.llm.quality_rules import judge_quality, quality_measures
 from flightdeck.llm.token_files import stored_token_digests, write_tokens
@@ -92,6 +93,15 @@ def test_token_files(spark, tables):
     assert {r[0]: tuple(r[1:]) for r in stored_token_digests(spark, tables).collect()} == expected
 
 
+def test_words_encoded_together_get_their_own_ids():
+    library = Tokenizer.from_file(TOKENIZER)
+    words = [*(f"wörd{i},don't" for i in range(250)), "\u0301a", "\u00a0", "<|endoftext|>"]
+    for some in (words, [*words, "a\0b", "\0"], words[:1]):
+        ids, sizes = encode_together(library, some)
+        expected = [library.encode(w, add_special_tokens=False).ids for w in some]
+        assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), [len(x) for x in expected])
+
+
 def test_token_files_of_an_empty_table(spark, tmp_path):
     write_tokens(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER, 1, str(tmp_path / "none"))
     assert spark.read.parquet(str(tmp_path / "none")).count() == 0
