@@ -156,7 +156,8 @@ def join_clusters(members: DataFrame) -> DataFrame:
     dealt = members.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: x != F.col("part")))
     pairs = dealt.withColumn("other", F.explode(others))
-    pairs = pairs.select("cluster", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "id", "tokens")
+    # One struct as the key: with cluster as a column of its own, Spark would leave all its parts in one task.
+    pairs = pairs.select(F.struct("cluster", F.least("part", "other"), F.greatest("part", "other")).alias("pair"), "id", "tokens")
 
     def run(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
@@ -166,7 +167,7 @@ def join_clusters(members: DataFrame) -> DataFrame:
         tied = np.flatnonzero(root != np.arange(len(ids)))
         return pa.table({"a": ids[order][tied], "b": ids[order][root[tied]]})
 
-    return pairs.groupBy("cluster", "low", "high").applyInArrow(run, "a long, b long")
+    return pairs.groupBy("pair").applyInArrow(run, "a long, b long")
 
 
 def connect(sets: list[np.ndarray]) -> np.ndarray:
