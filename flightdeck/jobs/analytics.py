@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flightdeck.jobs.marts import daily_airport_conditions_plan, daily_flight_stats
 from flightdeck.jobs.staging import staged_fleet_days, staged_flights, staged_weather
 from flightdeck.operators.joins import star_join
-from flightdeck.plans import analytics
+from flightdeck.plans import analytics, delay_reports, staging
 from flightdeck.plans.regression import ols
 from flightdeck.sources.tables import read_table
 
@@ -110,3 +110,14 @@ def approx_distinct_aircraft_per_airport_month(spark: SparkSession, tables_dir:
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate delay percentiles per origin and month."""
     return analytics.approx_delay_quantiles(staged_flights(spark, tables_dir))
+
+
+def airport_delay_propagation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and route, the arrival delay that late departures explain; origins ranked by it."""
+    return delay_reports.airport_delay_propagation(staged_flights(spark, tables_dir))
+
+
+def delay_figure_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily delay figures of each airport as they stood after every load."""
+    per_load = staging.stage_flights(read_table(spark, tables_dir, "flight_rows"), per_load=True)
+    return delay_reports.delay_figure_revisions(per_load)

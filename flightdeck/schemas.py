@@ -172,6 +172,7 @@ TABLES: dict[str, StructType] = {
     "flight_text_rows": FLIGHT_TEXT_ROWS,
     "weather_rows": WEATHER_ROWS,
     "fleet_days": FLEET_DAYS,
+    "station_fleet_days": FLEET_DAYS,
     "airports": AIRPORTS,
     "carriers": CARRIERS,
     "aircraft": AIRCRAFT,
