@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from flightdeck.jobs.quality_checks import dimension_frames
 from flightdeck.operators import checks
 from flightdeck.operators.scd import scd2_from_snapshots
-from flightdeck.plans import dimensions, marts, quality, staging
+from flightdeck.plans import code_triage, dimensions, marts, quality, staging
 from flightdeck.plans.facts import FLEET_FACT, FLIGHT_FACT, WEATHER_FACT
 from flightdeck.schemas import FLEET_KEY, FLIGHT_KEY, FLIGHT_LANDING, FLIGHT_RAW_KEY, WEATHER_KEY
 from flightdeck.sources import landing
@@ -269,3 +269,17 @@ def model_checks(bronze, silver, gold) -> list[DataFrame]:
         )
     )
     return reports
+
+
+def unmatched_code_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport, carrier and aircraft codes that the feeds use but the lists lack."""
+    flight = {"op_carrier": "carriers", "origin": "airports", "dest": "airports"}
+    columns = {
+        "flight_rows": flight, "flight_text_rows": flight, "weather_rows": {"airport_code": "airports"},
+        "fleet_days": {"airport_code": "airports", "aircraft_key": "aircraft"},
+    }
+    codes = {"carriers": "carrier_code", "airports": "airport_code", "aircraft": "tail_number"}
+    return code_triage.unmatched_code_triage(
+        {name: (read_table(spark, tables_dir, name), used) for name, used in columns.items()},
+        {name: (read_table(spark, tables_dir, name), code) for name, code in codes.items()},
+    )
