@@ -2,8 +2,8 @@
 
 Prose of one length compresses by much the same factor in any language. Repetitive text
 shrinks far more, and encoded or random text hardly at all. So a text is held against a band of
-compression ratios for its length, both as a whole and in chunks of a fixed size, which find
-junk that a long sound text would hide.
+compression ratios for its length, both as a whole and in chunks, which find junk that a long
+sound text would hide. The chunks cover the text to its last byte.
 """
 
 from __future__ import annotations
@@ -29,7 +29,9 @@ WHOLE_BANDS = [(0, 0.0, 2.6), (256, 0.95, 2.8), (1024, 1.35, 3.2), (4096, 1.4, 3
 
 CHUNK_BYTES = 4096
 CHUNK_BAND = (1.35, 3.6)
-#: A text is rejected if more than this share of its full chunks lie outside the band.
+#: What is left after the last full chunk is judged with so many bytes at least, the end of that chunk among them.
+TAIL_BYTES = 1024
+#: A text is rejected if chunks outside their band hold more than this share of its bytes.
 BAD_CHUNKS = 0.2
 
 LEVEL = 3
@@ -104,10 +106,20 @@ def ratio(zstd: zstandard.ZstdCompressor, text: bytes) -> float:
 
 
 def bad_chunks(zstd: zstandard.ZstdCompressor, text: bytes) -> float:
-    """The share of full chunks whose ratio is outside the band; 0 without a full chunk."""
-    chunks = [text[i : i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    low, high = CHUNK_BAND
-    return sum(not low <= ratio(zstd, x) <= high for x in chunks) / len(chunks) if chunks else 0.0
+    """The share of bytes in chunks whose ratio is outside the band; 0 for a text below one chunk."""
+    full = len(text) // CHUNK_BYTES * CHUNK_BYTES
+    if not full:
+        return 0.0
+    bad = sum(CHUNK_BYTES for i in range(0, full, CHUNK_BYTES) if outside(zstd, text[i : i + CHUNK_BYTES], *CHUNK_BAND))
+    if rest := len(text) - full:
+        tail = text[-max(rest, TAIL_BYTES) :]
+        _, low, high = next(x for x in reversed(WHOLE_BANDS) if x[0] <= len(tail))
+        bad += rest * outside(zstd, tail, low, high)
+    return bad / len(text)
+
+
+def outside(zstd: zstandard.ZstdCompressor, text: bytes, low: float, high: float) -> bool:
+    return not low <= ratio(zstd, text) <= high
 
 
 def quality_measures(spark: SparkSession, tables_dir: str) -> DataFrame:

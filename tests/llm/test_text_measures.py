@@ -1,5 +1,6 @@
 """Quality rules, tokens and fingerprints, each against a plain rewrite of its definition."""
 
+import base64
 import hashlib
 import os
 import random
@@ -62,6 +63,18 @@ def test_compression_tells_junk_from_prose(spark):
     assert judge_quality(got.select("row.*").limit(0)).collect() == []
 
 
+def test_junk_after_the_last_full_chunk_is_found(spark):
+    pick = random.Random(2)
+    syllables = ["the", "re", "an", "ti", "on", "ed", "ou", "st", "ing", "ble", "w", "sh", "or", "at", "mo", "li"]
+    prose = " ".join("".join(pick.choices(syllables, k=pick.randint(1, 4))) for _ in range(3000))
+    # Made up for the test: random bytes, encoded as in a mail attachment.
+    junk = base64.b64encode(pick.randbytes(4000)).decode()
+    sizes = [(4096, 3800), (8192, 4000), (4096, 1500), (4096, 3000)]
+    rows = [(prose[:a] + " " + junk[:b], False) for a, b in sizes] + [(prose[: a + b], True) for a, b in [*sizes, (4096, 1), (4096, 0)]]
+    judged = judge_quality(spark.createDataFrame(rows, "text string, sound boolean")).collect()
+    assert [r.kept for r in judged] == [r.row.sound for r in judged]
+
+
 @TABLES
 def test_token_digests(spark, tables):
     library = Tokenizer.from_file(TOKENIZER)
