@@ -21,8 +21,6 @@ from .graphs import stored
 #: Features: how often each of these characters stands in a text. Common ones come first, since
 #: counting a letter takes it out of the text that is searched for the next ones.
 LETTERS = "etanisrodlhucmpgfbvywkzqxjéäüáíóößñúèàçêôù"
-#: Letters that a text is taken to testify with, whatever its length; it keeps posteriors soft.
-EVIDENCE = 6
 #: The classifier learns from all texts of a domain or, if there are more, from about so many.
 FIT_ROWS = 5000
 MAX_STEPS = 50
@@ -66,14 +64,16 @@ def fit_domains(labelled: DataFrame, domains: list[str]) -> dict[str, list[int]]
 
 
 def with_posterior(rows: DataFrame, fitted: dict[str, list[int]]) -> DataFrame:
-    """Replace letters by posterior (array<double>, in the order of fitted); even without letters."""
-    letters = F.aggregate("letters", F.lit(0), lambda a, n: a + n)
+    """Replace letters by posterior (array<double>, in the order of fitted); even without letters.
+
+    Every letter testifies, so a few words leave a text between domains and a sentence or two settle it.
+    """
 
     def logit(counts: list[int]) -> Column:
         shares = [math.log(n / sum(counts)) for n in counts]
         return reduce(add, [F.col("letters")[i] * F.lit(x) for i, x in enumerate(shares)])
 
-    rows = rows.withColumn("logits", F.array(*[F.when(letters > 0, logit(n) * EVIDENCE / letters).otherwise(0.0) for n in fitted.values()]))
+    rows = rows.withColumn("logits", F.array(*map(logit, fitted.values())))
     rows = rows.withColumn("powers", F.transform("logits", lambda x: F.exp(x - F.array_max("logits"))))
     total = F.aggregate("powers", F.lit(0.0), lambda a, b: a + b)
     return rows.withColumn("posterior", F.transform("powers", lambda x: x / total)).drop("letters", "logits", "powers")

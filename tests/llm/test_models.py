@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightdeck.llm.lm_scoring import Model, score_texts, text_scores
-from flightdeck.llm.mixing import mix_to_targets
+from flightdeck.llm.mixing import TARGETS, mix_to_targets
 from flightdeck.llm.toxicity import fit_toxicity, score_toxicity, toxicity_scores
 from tests.conftest import ODD, SF, TEST_DATA_DIR
 
@@ -77,3 +77,50 @@ def test_mix_meets_targets(spark):
     whole = mix_to_targets(docs, docs.withColumnRenamed("lang", "domain"), {"en": 0.5, "de": 0.5}, least=1.0)
     assert whole.agg(F.min("rate")).first()[0] >= 1
     assert mix_to_targets(docs.limit(0), docs.limit(0).withColumnRenamed("lang", "domain"), {"en": 1.0}).collect() == []
+
+
+SENTENCES = {
+    "en": [
+        "The river was high after the rain, and nobody could cross the old bridge before noon.",
+        "She put the letter back in the drawer and went out to look for her brother.",
+        "Most of the houses in this street were built by the same family of masons.",
+        "We should have left earlier, because the last train does not wait for anyone.",
+        "A good cook knows that the sauce needs time and that the fire must stay low.",
+        "They talked about the harvest, the price of wool and the weather of the coming week.",
+    ],
+    "de": [
+        "Der Fluss stand nach dem Regen hoch, und niemand kam vor Mittag über die alte Brücke.",
+        "Sie legte den Brief in die Schublade und ging hinaus, um ihren Bruder zu suchen.",
+        "Die meisten Häuser in dieser Straße wurden von derselben Familie gebaut.",
+        "Wir hätten früher gehen sollen, denn der letzte Zug wartet auf keinen.",
+        "Ein guter Koch weiß, dass die Soße Zeit braucht und das Feuer klein bleiben muss.",
+        "Sie sprachen über die Ernte, den Preis der Wolle und das Wetter der nächsten Woche.",
+    ],
+    "fr": [
+        "La rivière était haute après la pluie et personne ne put passer le vieux pont avant midi.",
+        "Elle remit la lettre dans le tiroir et sortit pour chercher son frère.",
+        "La plupart des maisons de cette rue ont été bâties par la même famille.",
+        "Nous aurions dû partir plus tôt, car le dernier train n'attend personne.",
+        "Un bon cuisinier sait que la sauce demande du temps et que le feu doit rester doux.",
+        "Ils parlaient de la récolte, du prix de la laine et du temps de la semaine prochaine.",
+    ],
+    "es": [
+        "El río estaba alto después de la lluvia y nadie pudo cruzar el viejo puente antes del mediodía.",
+        "Ella guardó la carta en el cajón y salió a buscar a su hermano.",
+        "La mayoría de las casas de esta calle fueron construidas por la misma familia.",
+        "Deberíamos haber salido antes, porque el último tren no espera a nadie.",
+        "Un buen cocinero sabe que la salsa necesita tiempo y que el fuego debe ser lento.",
+        "Hablaban de la cosecha, del precio de la lana y del tiempo de la semana que viene.",
+    ],
+}
+
+
+@pytest.mark.parametrize("least", [0.0, 1.0])
+def test_mix_of_natural_sentences_meets_targets_by_true_language(spark, least):
+    sizes = {"en": 61, "de": 15, "fr": 13, "es": 11}
+    # The classifier learns from other sentences than those it judges.
+    labelled = spark.createDataFrame([(d, x) for d, some in SENTENCES.items() for x in some[::2]], "domain string, text string")
+    docs = spark.createDataFrame([(d, " ".join((SENTENCES[d][1::2] * 2)[i % 3 : i % 3 + 2])) for d, n in sizes.items() for i in range(n)], "lang string, text string")
+    mixed = mix_to_targets(docs, labelled, TARGETS, least=least)
+    words = {r.lang: r.n for r in mixed.groupBy("row.lang").agg(F.sum(F.col("tokens") * F.col("rate")).alias("n")).collect()}
+    assert {d: n / sum(words.values()) for d, n in words.items()} == pytest.approx(TARGETS, abs=0.02)
