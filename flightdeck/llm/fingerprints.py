@@ -1,9 +1,10 @@
 """Order-sensitive document fingerprints (Order MinHash) in plain DataFrame operations.
 
-A text is cut into units: up to eight characters other than white space, with the white space
-after them. Every run of three units is a k-mer, told apart from its repeats by its occurrence
-number. The k-mers with the least hashes are selected, put back into text order, and each three
-neighbours of that selection are hashed to one mark. Two texts share marks where they hold the
+A text is cut into units: words with the white space after them, and single characters where a text
+runs on without white space, as in Chinese or Thai. So an edit never shifts the units after it.
+Every run of three units is a k-mer, hashed together with its occurrence number, so a frequent k-mer
+counts as often as it occurs. The k-mers with the least hashes are selected, put back into text
+order, and each three neighbours of that selection are hashed to one mark. Two texts share marks where they hold the
 same passages in the same order, so the share of common marks falls with the edit distance,
 also where an edit only moves text about.
 """
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-UNIT = r"\S{1,8}\s*|\s+"
+#: A word of up to 16 characters, a character of a longer run, or leading white space.
+UNIT = r"(?<!\S)\S{1,16}+(?!\S)\s*|\S\s*|\s+"
 K = 3
 #: Selected k-mers of a text.
 SELECTED = 96
@@ -40,18 +42,35 @@ def with_marks(rows: DataFrame, text: str, marks: str) -> DataFrame:
         lambda unit, i: F.struct(F.xxhash64(unit, *[F.get("_units", i + j) for j in range(1, K)]).alias("hash"), i.alias("at")),
     )
     whole = F.slice(kmers, 1, F.greatest(F.size("_units") - (K - 1), F.lit(1)))
-    rows = rows.withColumn("_least", F.slice(F.sort_array(whole), 1, SELECTED)).drop("_units")
-    # Repeats of a k-mer stand together here, by place, so the distance to the first is the occurrence number.
-    rows = rows.withColumn("_hashes", F.col("_least.hash"))
-    numbered = F.transform(
-        F.col("_least"),
-        lambda kmer, i: F.struct(kmer["at"].alias("at"), F.xxhash64(kmer["hash"], i + 1 - F.array_position("_hashes", kmer["hash"])).alias("hash")),
-    )
-    rows = rows.withColumn("_ordered", F.sort_array(numbered)["hash"]).drop("_least", "_hashes")
+    rows = rows.withColumn("_kmers", F.sort_array(whole)).drop("_units")
+    repeats = F.size(F.array_distinct("_kmers.hash")) < F.size("_kmers")
+    rows = rows.withColumn("_least", F.slice(F.when(repeats, F.sort_array(numbered("_kmers"))).otherwise(F.col("_kmers")), 1, SELECTED)).drop("_kmers")
+    placed = F.transform("_least", lambda kmer: F.struct(kmer["at"].alias("at"), kmer["hash"].alias("hash")))
+    rows = rows.withColumn("_ordered", F.sort_array(placed)["hash"]).drop("_least")
     tuples = F.transform(F.col("_ordered"), lambda kmer, i: F.hash(kmer, *[F.get("_ordered", i + j) for j in range(1, TUPLE)]))
     return rows.withColumn(marks, F.slice(tuples, 1, F.greatest(F.size("_ordered") - (TUPLE - 1), F.lit(1)))).drop("_ordered")
 
 
+def numbered(kmers: str) -> Column:
+    """Hash each repeat in the sorted k-mers together with the number of its equals before it.
+
+    Equals stand together, by place, so halving steps find how far back they reach.
+    """
+    bits = F.ceil(F.log2(F.size(kmers) + 1)).cast("int")
+    steps = F.slice(F.lit([1 << i for i in reversed(range(31))]), -bits, bits)
+
+    def equal(kmer: Column, at: Column) -> Column:
+        return F.get(kmers, at)["hash"] == kmer["hash"]
+
+    def number(kmer: Column, i: Column) -> Column:
+        return F.aggregate(steps, F.lit(0), lambda back, step: F.when(equal(kmer, i - back - step), back + step).otherwise(back))
+
+    def rehashed(kmer: Column, i: Column) -> Column:
+        return F.when(equal(kmer, i - 1), F.xxhash64(kmer["hash"], number(kmer, i))).otherwise(kmer["hash"])
+
+    return F.transform(kmers, lambda kmer, i: F.struct(rehashed(kmer, i).alias("hash"), kmer["at"].alias("at")))
+
+
 def likeness(a: str, b: str) -> Column:
     """The share of common marks, from 0 to 1; two texts without marks are alike."""
     most = F.greatest(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))

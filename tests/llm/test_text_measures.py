@@ -151,3 +151,23 @@ def test_fingerprints_see_order(spark):
     assert len(marks[0] & marks[1]) > len(marks[0] & marks[3])
     assert len(marks[0] & marks[2]) > 0.8 * len(marks[0])
     assert got[4] == got[5] == "" and len(got[6]) == 8
+
+
+def shared_marks(spark, pairs):
+    rows = spark.createDataFrame([(i, side, text) for i, pair in enumerate(pairs) for side, text in enumerate(pair)], "pair int, side int, text string")
+    marks = {(r.row.pair, r.row.side): {r.fingerprint[k : k + 8] for k in range(0, len(r.fingerprint), 8)} for r in fingerprint(rows).collect()}
+    return [len(marks[i, 0] & marks[i, 1]) / max(len(marks[i, 0]), len(marks[i, 1])) for i in range(len(pairs))]
+
+
+def test_fingerprints_of_repetitive_texts_see_edits(spark):
+    pick = random.Random(5)
+    texts = [" ".join([f"w{pick.randint(0, 10**6)}" for _ in range(40)] * 150) for _ in range(12)]
+    edited = [a[: len(a) * 2 // 3] + b[: len(b) // 3] for a, b in zip(texts, texts[1:] + texts[:1])]
+    assert max(shared_marks(spark, list(zip(texts, edited)))) < 0.9
+
+
+def test_fingerprints_of_texts_without_spaces_survive_an_insertion(spark):
+    pick = random.Random(6)
+    # Made up for the test: random Chinese and Thai characters.
+    texts = ["".join(chr(pick.randint(low, high)) for _ in range(600)) for low, high in [(0x4E00, 0x9FA5), (0x0E01, 0x0E2E)]]
+    assert min(shared_marks(spark, [(x, x[5] + x) for x in texts])) > 0.8
