@@ -28,13 +28,20 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, FIRST + r"\\(\\*)" + REST, "$1$2$3")
 
 
+def keyed(messages: DataFrame) -> DataFrame:
+    """Wrap tree in a struct, which joins with its equals also where the tree in it is null."""
+    return messages.withColumn("tree", F.struct("tree"))
+
+
 def branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
     """List the messages of each tree's best branches: tree, leaf, branch (1 is best), up, id.
 
     messages has tree, id, parent and score. A branch runs from a leaf to its root; up counts
     the replies from a message down to the leaf. Branches rank by mean score (null: 0), then by leaf.
     A message whose parent is null or missing is a root. Parents that form a circle are an error.
+    Messages with a null tree make up one tree.
     """
+    messages = keyed(messages)
     hop = stored(messages.join(messages.select("tree", F.col("id").alias("parent")), ["tree", "parent"]).select("tree", "id", "parent"), "hops")
     hops, most = [], messages.count()
     while not hop.isEmpty():
@@ -51,7 +58,8 @@ def branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
     paths = stored(paths.select("tree", "leaf", "up", "id"), "paths")
     scores = paths.join(messages.select("tree", "id", "score"), ["tree", "id"]).groupBy("tree", "leaf").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("score"))
     ranked = scores.withColumn("branch", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf"))).drop("score")
-    return paths.join(ranked if best is None else ranked.where(F.col("branch") <= best), ["tree", "leaf"])
+    chosen = paths.join(ranked if best is None else ranked.where(F.col("branch") <= best), ["tree", "leaf"])
+    return chosen.withColumn("tree", F.col("tree.tree"))
 
 
 def format_branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
@@ -61,9 +69,9 @@ def format_branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
     holds the places (start, length, in characters) of the texts that a model learns from,
     those of the role LEARNED. Control strings inside roles and texts are escaped.
     """
-    chosen = branches(messages, best).join(messages.select("tree", "id", "role", "text"), ["tree", "id"])
+    chosen = keyed(branches(messages, best)).join(keyed(messages).select("tree", "id", "role", "text"), ["tree", "id"])
     role, text = (escape(F.coalesce(c, F.lit(""))) for c in ("role", "text"))
-    turns = chosen.select("tree", "branch", "up", (F.col("role") == LEARNED).alias("learned"), F.concat(F.lit(TURN), role, F.lit(TEXT)).alias("head"), text.alias("body"))
+    turns = chosen.select("tree.tree", "branch", "up", (F.col("role") == LEARNED).alias("learned"), F.concat(F.lit(TURN), role, F.lit(TEXT)).alias("head"), text.alias("body"))
     size = F.length("head") + F.length("body") + len(END)
     before = Window.partitionBy("tree", "branch").orderBy(F.desc("up"))
     turns = turns.withColumn("start", F.sum(size).over(before) - F.length("body") - len(END))
@@ -75,7 +83,8 @@ def format_branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
 def threads(conversations: DataFrame) -> DataFrame:
     """Messages of plain conversations (conv_id, turn, role, text), where each row answers the one before.
 
-    Rows go by turn; equal turns by role, then text; null turns come last.
+    Rows go by turn; equal turns by role, then text; null turns come last. Rows with a null conv_id
+    are one conversation.
     """
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     numbered = conversations.withColumn("id", F.row_number().over(order))

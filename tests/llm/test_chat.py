@@ -58,3 +58,12 @@ def test_missing_parents_circles_and_empty_tables(spark):
     assert format_branches(orphan.limit(0)).collect() == []
     with pytest.raises(ValueError, match="circle"):
         branches(spark.createDataFrame([(1, 1, 2, None, "", ""), (1, 2, 1, None, "", "")], MESSAGES))
+
+
+def test_messages_without_a_tree_are_one_tree(spark):
+    # Made-up turns.
+    turns = [(None, 0, "user", "hello"), (None, 1, "assistant", "good day"), (3, 0, "user", "a")]
+    got = conversation_digests(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    assert {r.conv_id: (r.n_turns, r.loss_chars, r.loss_sha256) for r in got} == {None: (2, 8, sha("good day")), 3: (1, 0, sha(""))}
+    messages = spark.createDataFrame([(None, 1, None, 0.0, "", ""), (None, 2, 1, 1.0, "", ""), (None, 3, 1, 2.0, "", "")], MESSAGES)
+    assert sorted((r.tree, r.leaf, r.branch, r.up, r.id) for r in branches(messages).collect()) == [(None, 3, 1, 0, 3), (None, 3, 1, 1, 1)]
