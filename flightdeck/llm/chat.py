@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .graphs import stored
+from .turns import numbered
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Control strings of this and other common chat formats, split after the first character. One
@@ -39,7 +40,7 @@ def branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
     messages has tree, id, parent and score. A branch runs from a leaf to its root; up counts
     the replies from a message down to the leaf. Branches rank by mean score (null: 0), then by leaf.
     A message whose parent is null or missing is a root. Parents that form a circle are an error.
-    Messages with a null tree make up one tree.
+    Messages with a null tree make up one tree. No id may occur twice in a tree; see once_each.
     """
     messages = keyed(messages)
     hop = stored(messages.join(messages.select("tree", F.col("id").alias("parent")), ["tree", "parent"]).select("tree", "id", "parent"), "hops")
@@ -54,21 +55,35 @@ def branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
     paths = messages.select("tree", F.col("id").alias("leaf"), F.lit(0).alias("up"), "id").join(answered, ["tree", "id"], "left_anti")
     for i in reversed(range(len(hops))):
         above = paths.join(hops[i], ["tree", "id"]).select("tree", "leaf", (F.col("up") + (1 << i)).alias("up"), F.col("parent").alias("id"))
-        paths = paths.select("tree", "leaf", "up", "id").unionByName(above)
-    paths = stored(paths.select("tree", "leaf", "up", "id"), "paths")
+        paths = stored(paths.select("tree", "leaf", "up", "id").unionByName(above), "paths")
     scores = paths.join(messages.select("tree", "id", "score"), ["tree", "id"]).groupBy("tree", "leaf").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("score"))
     ranked = scores.withColumn("branch", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf"))).drop("score")
     chosen = paths.join(ranked if best is None else ranked.where(F.col("branch") <= best), ["tree", "leaf"])
     return chosen.withColumn("tree", F.col("tree.tree"))
 
 
+def once_each(messages: DataFrame) -> DataFrame:
+    """One row for each message id of a tree: of several, the least by parent, score, role and text.
+
+    Messages without an id are left out, as no branch can name them.
+    """
+    least = F.min(F.struct("parent", "score", "role", "text")).alias("message")
+    return messages.where("id is not null").groupBy("tree", "id").agg(least).select("tree", "id", "message.*")
+
+
 def format_branches(messages: DataFrame, best: int | None = 1) -> DataFrame:
     """Write each chosen branch as one conversation: tree, branch, n_turns, formatted, loss.
 
     messages has tree, id, parent, score, role and text; a null role or text is empty. loss
     holds the places (start, length, in characters) of the texts that a model learns from,
-    those of the role LEARNED. Control strings inside roles and texts are escaped.
+    those of the role LEARNED. Control strings inside roles and texts are escaped. Repeated ids
+    count once, and messages without an id are left out (once_each).
     """
+    return formatted(stored(once_each(messages), "messages"), best)
+
+
+def formatted(messages: DataFrame, best: int | None = 1) -> DataFrame:
+    """format_branches for messages of which no id occurs twice in a tree."""
     chosen = keyed(branches(messages, best)).join(keyed(messages).select("tree", "id", "role", "text"), ["tree", "id"])
     role, text = (escape(F.coalesce(c, F.lit(""))) for c in ("role", "text"))
     turns = chosen.select("tree.tree", "branch", "up", (F.col("role") == LEARNED).alias("learned"), F.concat(F.lit(TURN), role, F.lit(TEXT)).alias("head"), text.alias("body"))
@@ -86,20 +101,19 @@ def threads(conversations: DataFrame) -> DataFrame:
     Rows go by turn; equal turns by role, then text; null turns come last. Rows with a null conv_id
     are one conversation.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = conversations.withColumn("id", F.row_number().over(order))
+    numbers = numbered(conversations, [F.asc_nulls_last("turn"), F.asc_nulls_first("role"), F.asc_nulls_first("text")]).withColumn("id", F.col("at") + 1)
     parent = F.when(F.col("id") > 1, F.col("id") - 1)
-    return stored(numbered.select(F.col("conv_id").alias("tree"), "id", parent.alias("parent"), F.lit(0.0).alias("score"), "role", "text"), "threads")
+    return stored(numbers.select(F.col("conv_id").alias("tree"), "id", parent.alias("parent"), F.lit(0.0).alias("score"), "role", "text"), "threads")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, then read turns and learned texts back from the output as digests."""
-    formatted = format_branches(threads(conversations))
+    written = formatted(threads(conversations))
     marks = r"<\|turn\|>|<\|end\|>"
     pieces = F.filter(F.split("formatted", marks), lambda x: x != "")
     turns = F.transform(pieces, lambda x: F.concat(unescape(F.substring_index(x, TEXT, 1)), F.lit("\n"), unescape(F.substring(x, F.instr(x, TEXT) + len(TEXT), F.length(x))), F.lit("\n")))
     learned = F.transform("loss", lambda x: unescape(F.substring("formatted", x["start"].cast("int") + 1, x["length"])))
-    read = formatted.select("tree", "n_turns", "formatted", F.array_join(turns, "").alias("turns"), F.array_join(learned, "").alias("learned"))
+    read = written.select("tree", "n_turns", "formatted", F.array_join(turns, "").alias("turns"), F.array_join(learned, "").alias("learned"))
     return read.select(
         F.col("tree").alias("conv_id"),
         F.col("n_turns").cast("long").alias("n_turns"),

@@ -16,33 +16,16 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from .graphs import stored
 from .lookup import look_up
+from .turns import numbered
 
 PLACE = ["conv_id", "at"]
 #: Conversation ids are joined to texts in ranges of so many before they are digested.
 RANGE = 4096
 
 
-def numbered(turns: DataFrame) -> DataFrame:
-    """Add at, the number of turns before each one in its conversation, and size, the turns of that.
-
-    Rows go by turn, null first; equal turns by role, then text. Sorted partitions are counted, and
-    only these counts are added up, so a conversation may span many partitions. Rows without a
-    conv_id are left out.
-    """
-    order = [F.asc_nulls_first(c) for c in ("conv_id", "turn", "role", "text")]
-    rows = turns.where("conv_id is not null").repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = stored(rows.withColumn("place", F.monotonically_increasing_id()).withColumn("part", F.shiftright("place", 33)), "turns")
-    runs = placed.groupBy("conv_id", "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    whole = Window.partitionBy("conv_id")
-    before, size = F.sum("n").over(whole.orderBy("part")) - F.col("n"), F.sum("n").over(whole)
-    runs = runs.select("conv_id", "part", (F.col("first") - before).alias("zero"), size.alias("size"))
-    return placed.join(runs, ["conv_id", "part"]).withColumn("at", F.col("place") - F.col("zero")).drop("place", "part", "zero")
-
-
 def halved(rows: DataFrame, joined: Callable[[Column, Column], Column], start: Column, handed_down: Callable[[Column, Column, Column], tuple[Column, Column]]) -> DataFrame:
     """Tell each row (conv_id, at, value and others) what its place in its conversation implies (given).
 
@@ -82,14 +65,15 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> tup
     member. Nodes: name, conv_id (the smallest member), depth, parent_conv_id (null for the root),
     n_convs (members), n_children, n_leaves (childless nodes from here down, itself included) and
     saved, the characters of text that the trie from here down stores once instead of in each
-    member. Ends: name, conv_id. For the order of turns see numbered. A null role or text is empty.
+    member. Ends: name, conv_id. Rows go by turn, null first, then by role and text. A null role or text
+    is empty; rows without a conv_id are left out.
     conversations (conv_id) may list some that have no turns; they end at the root. Repeated turns
     count each time. Without any conversation there are no nodes.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     digest = F.sha2(F.concat_ws(" ", F.col("at"), F.length(role), role, text), 256)
     x, y = (F.conv(F.substring(digest, at, 15), 16, 10) for at in (1, 16))
-    placed = numbered(turns).select("conv_id", (F.col("at") + 1).alias("at"), F.length(text).alias("chars"), (F.col("at") + 1 == F.col("size")).alias("last"), pair(x, y, ("x", "y")).alias("value"))
+    placed = numbered(turns.where("conv_id is not null")).select("conv_id", (F.col("at") + 1).alias("at"), F.length(text).alias("chars"), (F.col("at") + 1 == F.col("size")).alias("last"), pair(x, y, ("x", "y")).alias("value"))
     placed = stored(placed, "turns")
     members = placed.where("at = 1").select("conv_id", F.lit(False).alias("last"))
     if conversations is not None:

@@ -67,3 +67,17 @@ def test_messages_without_a_tree_are_one_tree(spark):
     assert {r.conv_id: (r.n_turns, r.loss_chars, r.loss_sha256) for r in got} == {None: (2, 8, sha("good day")), 3: (1, 0, sha(""))}
     messages = spark.createDataFrame([(None, 1, None, 0.0, "", ""), (None, 2, 1, 1.0, "", ""), (None, 3, 1, 2.0, "", "")], MESSAGES)
     assert sorted((r.tree, r.leaf, r.branch, r.up, r.id) for r in branches(messages).collect()) == [(None, 3, 1, 0, 3), (None, 3, 1, 1, 1)]
+
+
+def test_repeated_messages_count_once_and_those_without_an_id_are_left_out(spark):
+    # Made-up turns.
+    rows = [(1, i, i - 1 or None, 0.0, "user", f"t{i}") for i in range(1, 7)]
+    again = rows + [(1, 6, 5, 0.0, "user", "t6 as well"), (1, None, 6, 9.0, "user", "lost")]
+    got = format_branches(spark.createDataFrame(rows + again, MESSAGES)).collect()
+    assert [(r.n_turns, r.formatted) for r in got] == [(6, "".join(f"<|turn|>user<|text|>t{i}<|end|>" for i in range(1, 7)))]
+
+
+def test_a_conversation_of_a_thousand_turns(spark):
+    turns = spark.range(1000).selectExpr("1L as conv_id", "int(id) as turn", "'assistant' as role", "string(id) as text")
+    row = conversation_digests(turns).first()
+    assert (row.n_turns, row.loss_sha256) == (1000, sha("".join(map(str, range(1000)))))

@@ -3,7 +3,8 @@ import random
 from collections import defaultdict
 
 from flightdeck.llm import prefix_trie
-from flightdeck.llm.prefix_trie import node_digests, numbered
+from flightdeck.llm.prefix_trie import node_digests
+from flightdeck.llm.turns import numbered
 
 TURNS = "conv_id long, turn int, role string, text string"
 
