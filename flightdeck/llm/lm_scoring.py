@@ -183,16 +183,20 @@ def summary(counts: DataFrame) -> tuple[int, int, dict[str, np.ndarray]]:
     """Training words, distinct ones, and the VOCABULARY most frequent with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, often, total, distinct = np.empty(0, np.uint64), np.empty(0, np.int64), 0, 0
         for batch in batches:
             for keys, facts in zip(batch["keys"], batch["facts"]):
                 facts = np.frombuffer(facts.as_py(), COUNT)
                 some = (facts["lead"] > 0) & (facts["count"] > 0)
                 keys, count = np.frombuffer(keys.as_py(), np.uint64)[some], facts["count"][some]
-                top = np.argsort(-count, kind="stable")[:VOCABULARY]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([None, *keys[top].view(np.int64).tolist()], pa.int64()), pa.array([int(count.sum()), *count[top].tolist()], pa.int64()), pa.array([len(count), *[0] * len(top)], pa.int64())],
-                    ["word", "count", "n"],
-                )
+                total, distinct = total + int(count.sum()), distinct + len(count)
+                words, often = np.concatenate([words, keys]), np.concatenate([often, count])
+                top = np.lexsort([words.view(np.int64), -often])[:VOCABULARY]
+                words, often = words[top], often[top]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([None, *words.view(np.int64).tolist()], pa.int64()), pa.array([total, *often.tolist()], pa.int64()), pa.array([distinct, *[0] * len(words)], pa.int64())],
+            ["word", "count", "n"],
+        )
 
     found = counts.mapInArrow(run, "word long, count long, n long")
     n = found.where("word is null").agg(F.sum("count"), F.sum("n")).first()
