@@ -3,8 +3,8 @@
 Both tokenizers cover a text's bytes, so a token of the one is linked with each token of the other
 that shares bytes with it. A link counts as much as the number of documents that hold its pair of
 ids. A minimal perfect hash function numbers the distinct pairs, so their counts are dense vectors
-without keys, which add up in a tree. The texts are then aligned a second time and each block of
-them looks its pairs up; keys kept in the order of the hash tell pairs from strangers.
+without keys, which add up in a tree. The texts are then aligned a second time, from their stored ids,
+and each block of them looks its pairs up; keys kept in the order of the hash tell pairs from strangers.
 """
 
 from __future__ import annotations
@@ -21,16 +21,20 @@ import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .blocks import PACKED, find, in_blocks, unpack, with_answers
+from .blocks import PACKED, find, unpack, with_answers
 from .bpe import byte_letters
 from .graphs import stored
 from .perfect_hash import PerfectHash
 from .texts import cuts
 from .words import pieces, text_bytes
 
+#: Texts of so many bytes look up their pairs together.
+BLOCK_BYTES = 16 << 20
 #: Pairs are dealt by their first id into so many vectors, so each stays small at any vocabulary in use.
 VECTORS = 64
 #: Vectors that are added up in one task.
@@ -132,31 +136,56 @@ class Alignment:
         return self.a[self.link_a].astype(np.uint64) << FIRST_ID | self.b[self.link_b].astype(np.uint64)
 
 
-def aligner(definition: str, model: bytes) -> Callable[[pa.Array], Alignment]:
-    """A function that aligns the tokens of texts. A text that a tokenizer alters has no tokens."""
+@dataclass
+class Tokens:
+    """The ids that two tokenizers give to some texts, and how many each text has."""
+
+    a: np.ndarray
+    b: np.ndarray
+    a_counts: np.ndarray
+    b_counts: np.ndarray
+
+    def packed(self) -> dict[str, bytes]:
+        wide = {name: int(x.max(initial=0)) >> 16 > 0 for name, x in vars(self).items()}
+        return {name: zstandard.compress(x.astype("<u4" if wide[name] else "<u2").tobytes() + bytes([wide[name]]), 1) for name, x in vars(self).items()}
+
+    @staticmethod
+    def unpacked(row: dict[str, bytes]) -> Tokens:
+        plain = [zstandard.decompress(row[name]) for name in ("a", "b", "a_counts", "b_counts")]
+        return Tokens(*(np.frombuffer(x[:-1], "<u4" if x[-1] else "<u2").astype(np.int64) for x in plain))
+
+    def align(self, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
+        """Link the tokens, given the number of bytes of each token in the two vocabularies."""
+        a_first, b_first = (np.concatenate([[0], np.cumsum(x)]) for x in (self.a_counts, self.b_counts))
+        a_stops, b_stops = np.cumsum(a_sizes[self.a]), np.cumsum(b_sizes[self.b])
+        # Between two neighbouring cuts lie the shared bytes of one token of each kind.
+        cut = np.zeros((2, int(a_stops[-1]) + 1 if len(self.a) else 1), bool)
+        cut[0, a_stops], cut[1, b_stops] = True, True
+        stops = np.flatnonzero(cut[0] | cut[1])
+        a_cut, b_cut = cut[0, stops], cut[1, stops]
+        link_a, link_b = np.cumsum(a_cut) - a_cut, np.cumsum(b_cut) - b_cut
+        ends = np.concatenate([[0], a_stops])[a_first]
+        return Alignment(self.a, self.b, a_first, b_first, cut[1, a_stops], cut[0, b_stops], link_a, link_b, np.searchsorted(stops, ends, "right"))
+
+
+def encoder(definition: str, model: bytes) -> tuple[Callable[[pa.Array], Tokens], np.ndarray, np.ndarray]:
+    """A function that encodes texts with both tokenizers, and the bytes of each token in their vocabularies.
+
+    A text that one of them alters has no tokens.
+    """
     encode_a, a_pieces = byte_level(definition)
     encode_b, b_pieces = sentence_pieces(model)
 
-    def align(texts: pa.Array) -> Alignment:
+    def encode(texts: pa.Array) -> Tokens:
         plain = texts.to_pylist()
         data, offsets = text_bytes(pc.binary_join_element_wise(pa.scalar("", texts.type), texts, pa.scalar(" ", texts.type)))
         found_a, found_b = [encode_a(f" {x}") for x in plain], encode_b(plain)
         a_counts, b_counts = (np.array([len(x) for x in found], np.int64) for found in (found_a, found_b))
-        a, b = np.concatenate([np.empty(0, np.int64), *found_a]), np.fromiter((i for x in found_b for i in x), np.int64, int(b_counts.sum()))
+        a, b = (np.concatenate([np.empty(0, np.int64), *(np.array(x, np.int64) for x in found)]) for found in (found_a, found_b))
         sound = (np.diff(offsets) > 1) & a_pieces.make_up(a, a_counts, data, offsets) & b_pieces.make_up(b, b_counts, data, offsets)
-        a, b = a[np.repeat(sound, a_counts)], b[np.repeat(sound, b_counts)]
-        a_first, b_first = (np.concatenate([[0], np.cumsum(counts * sound)]) for counts in (a_counts, b_counts))
-        a_stops, b_stops = np.cumsum(a_pieces.sizes[a]), np.cumsum(b_pieces.sizes[b])
-        # Between two neighbouring cuts lie the shared bytes of one token of each kind.
-        cut = np.zeros((2, int(a_stops[-1]) + 1 if len(a) else 1), bool)
-        cut[0, a_stops], cut[1, b_stops] = True, True
-        stops = np.flatnonzero(cut[0] | cut[1])
-        a_cut, b_cut = cut[0, stops], cut[1, stops]
-        link_a, link_b = np.cumsum(a_cut) - a_cut, np.cumsum(b_cut) - b_cut
-        ends = np.concatenate([[0], np.cumsum(np.diff(offsets) * sound)])
-        return Alignment(a, b, a_first, b_first, cut[1, a_stops], cut[0, b_stops], link_a, link_b, np.searchsorted(stops, ends, "right"))
+        return Tokens(a[np.repeat(sound, a_counts)], b[np.repeat(sound, b_counts)], a_counts * sound, b_counts * sound)
 
-    return align
+    return encode, a_pieces.sizes, b_pieces.sizes
 
 
 def distinct_pairs(found: Alignment) -> tuple[np.ndarray, np.ndarray]:
@@ -167,6 +196,12 @@ def distinct_pairs(found: Alignment) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.bincount(held % max(1, len(keys)), minlength=len(keys))
 
 
+def joined(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of several parts, and in how many texts each stands."""
+    keys, which = np.unique(np.concatenate([x[0] for x in found]), return_inverse=True)
+    return keys, np.bincount(which, np.concatenate([x[1] for x in found]), len(keys)).astype(np.int64)
+
+
 def count_pairs(sent: DataFrame) -> DataFrame:
     """Add up packets of pairs and document numbers (vector, block, keys, facts); answer each with a COUNT for every key."""
 
@@ -245,33 +280,55 @@ def align_tokens(
     with open(byte_file or os.path.join(folder, "byte_bpe_50k.json"), encoding="utf8") as f, open(piece_file or os.path.join(folder, "piece_bpe_32k.model"), "rb") as g:
         files = context.broadcast((f.read(), g.read()))
     describe = describe or links_and_counts
+    _, a_sizes, b_sizes = encoder(*files.value)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    blocks, _ = in_blocks(rows, F.octet_length("text"), "id", "text")
-
-    def send(table: pa.Table) -> pa.Table:
-        align, text = aligner(*files.value), table["text"].combine_chunks()
-        found = [distinct_pairs(align(text.slice(a, b - a))) for a, b in cuts(text)]
-        keys, which = np.unique(np.concatenate([x[0] for x in found]), return_inverse=True)
-        texts = np.bincount(which, np.concatenate([x[1] for x in found]), len(keys)).astype(np.int64)
-        vector = (keys >> FIRST_ID) % np.uint64(VECTORS)
-        some = np.unique(vector)
-        return pa.table({
-            "vector": pa.array(some.astype(np.int64)), "block": pa.array(np.full(len(some), table["block"][0].as_py())),
-            "keys": pa.array([keys[vector == v].tobytes() for v in some], pa.binary()), "facts": pa.array([texts[vector == v].tobytes() for v in some], pa.binary()),
-        })
+    kind = rows.schema["id"].dataType.simpleString()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each slice of texts, and after the slices of a block one with its distinct pairs."""
+        run, block = encoder(*files.value)[0], TaskContext.get().partitionId() << 32
+        held, size = [], 0
+
+        def row(**values: object) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{"block": block, **values}], schema)
+
+        schema = None
+        for batch in batches:
+            schema = pa.schema([("block", pa.int64()), ("id", pa.list_(batch["id"].type)), *[(c, pa.binary()) for c in ("a", "b", "a_counts", "b_counts", "keys", "facts")]])
+            for begin, end in cuts(batch["text"]):
+                part = batch.slice(begin, end - begin)
+                tokens = run(part["text"])
+                yield row(id=part["id"].to_pylist(), **tokens.packed())
+                held.append(distinct_pairs(tokens.align(a_sizes, b_sizes)))
+                size += part["text"].nbytes
+                if size >= BLOCK_BYTES:
+                    yield row(**{name: x.tobytes() for name, x in zip(("keys", "facts"), joined(held))})
+                    held, size, block = [], 0, block + 1
+        if held:
+            yield row(**{name: x.tobytes() for name, x in zip(("keys", "facts"), joined(held))})
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, keys, texts in zip(*(batch[c].to_pylist() for c in ("block", "keys", "facts"))):
+                keys, texts = np.frombuffer(keys, np.uint64), np.frombuffer(texts, np.int64)
+                vector = (keys >> FIRST_ID) % np.uint64(VECTORS)
+                some = np.unique(vector)
+                packets = [[x[vector == v].tobytes() for v in some] for x in (keys, texts)]
+                yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int64)), pa.array(np.full(len(some), block)), *(pa.array(x, pa.binary()) for x in packets)], ["vector", "block", "keys", "facts"])
 
     def use(table: pa.Table, known: tuple[np.ndarray, np.ndarray]) -> pa.Table:
-        align, text, found = aligner(*files.value), table["text"].combine_chunks(), []
-        for a, b in cuts(text):
-            alignment = align(text.slice(a, b - a))
+        found = []
+        for row in table.to_pylist():
+            alignment = Tokens.unpacked(row).align(a_sizes, b_sizes)
             pairs = alignment.pairs()
             described = describe(alignment, known[1][find(known[0], pairs)[0]] if len(pairs) else np.zeros(0, COUNT))
-            found.append(pa.table({"id": table["id"].combine_chunks().slice(a, b - a)} | described))
+            found.append(pa.table({"id": pa.array(row["id"], table.schema.field("id").type.value_type)} | described))
         return pa.concat_tables(found)
 
-    sent = stored(blocks.groupBy("block").applyInArrow(send, f"vector long, {PACKED}"), "packets")
-    kind = rows.schema["id"].dataType.simpleString()
-    return with_answers(blocks, count_pairs(sent), COUNT, use, f"id {kind}, {columns}").withColumnRenamed("id", id_col)
+    encoded = stored(rows.mapInArrow(encode, f"block long, id array<{kind}>, a binary, b binary, a_counts binary, b_counts binary, keys binary, facts binary"), "encoded")
+    sent = stored(encoded.where("keys is not null").select("block", "keys", "facts").mapInArrow(deal, f"vector long, {PACKED}"), "packets")
+    slices = encoded.where("keys is null").drop("keys", "facts")
+    return with_answers(slices, count_pairs(sent), COUNT, use, f"id {kind}, {columns}").withColumnRenamed("id", id_col)
 
 
 def links_and_counts(found: Alignment, counts: np.ndarray) -> dict[str, pa.Array]:

@@ -7,7 +7,8 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from flightdeck.llm import blocks, token_alignment
+from flightdeck.llm import texts as text_slices
+from flightdeck.llm import token_alignment
 from flightdeck.llm.bpe import byte_letters
 from flightdeck.llm.perfect_hash import PerfectHash
 from flightdeck.llm.token_alignment import align_tokens, alignment_digests
@@ -38,7 +39,8 @@ def plain_alignment(texts):
 
 @pytest.mark.parametrize("block", [1 << 20, 3000])
 def test_links_and_counts_equal_a_walk_over_the_bytes(spark, monkeypatch, block):
-    monkeypatch.setattr(blocks, "BLOCK_BYTES", block)
+    monkeypatch.setattr(token_alignment, "BLOCK_BYTES", block)
+    monkeypatch.setattr(text_slices, "SLICE_BYTES", block // 3)
     monkeypatch.setattr(token_alignment, "BRANCHES", 2)
     texts = ODD_TEXTS[:10] + ODD_TEXTS[11:] + [f"words number {i} of many" for i in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as keys", "2 as block").repartition(5)
