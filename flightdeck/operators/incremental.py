@@ -1,6 +1,6 @@
 """Incremental maintenance of keyed tables stored as month-partitioned Parquet.
 
-* high-water marks: the newest load time or business date already in a target;
+* high-water marks: the newest load time or business date merged into a target so far, noted with it;
 * ``upsert``: replace rows matched by key (NULL-safe) and add the rest, never delete;
 * ``PartitionedTable.merge``: apply an upsert by rewriting only the partitions the
   changes touch, into a new folder that becomes visible in one step;
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -58,11 +58,11 @@ def evolve_schema(target_columns: Sequence[str], changes: DataFrame, policy: str
     raise ValueError(f"unknown schema policy {policy!r}")
 
 
-def rows_after(source: DataFrame, column: str, mark) -> DataFrame:
-    """Rows strictly after a high-water mark; all rows when there is no mark yet."""
-    if mark is None:
+def rows_after_date(source: DataFrame, column: str, mark_days: int | None) -> DataFrame:
+    """Rows whose date ``column`` is strictly after ``mark_days`` (days since 1970); all rows without a mark."""
+    if mark_days is None:
         return source
-    return source.where(F.col(column) > F.lit(mark))
+    return source.where(F.col(column) > F.date_from_unix_date(F.lit(int(mark_days))))
 
 
 def rows_after_time(source: DataFrame, column: str, mark_micros: int | None) -> DataFrame:
@@ -72,83 +72,121 @@ def rows_after_time(source: DataFrame, column: str, mark_micros: int | None) ->
     return source.where(F.col(column) > F.timestamp_micros(F.lit(int(mark_micros))))
 
 
+#: The folder name that Spark gives to the partition of NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 @dataclass
 class PartitionedTable:
-    """A keyed table stored as Parquet partitioned by one derived column.
+    """A stored table, as Parquet partitioned by one derived column or not at all.
 
     Every write goes to a folder of its own (``run=<id>``) and touches no stored file. Then one
-    small file, the next version, names the schema and, for each partition, the run that holds
-    its rows. A write that stops before that leaves the table as it was; its folder is never
-    read. Only one job may write to a table at a time: a second one fails when it tries to add
-    the same version.
+    small file, the next version, names the schema, the run that holds the rows of each
+    partition, and notes such as the high-water mark. A write that stops before that leaves the
+    table as it was; its folders are never read, nor in the way of later writes. Only one job
+    may write to a table at a time: a second one fails when it finds a version it didn't know.
     """
 
     spark: SparkSession
     path: str
-    partition_column: str
+    partition_column: str | None = None
 
-    def version(self) -> dict | None:
-        """The newest version (number, schema, partitions), or None before the first write."""
+    def version(self, number: int | None = None) -> dict | None:
+        """A version (number, schema, partitions, notes), by default the newest; None before the first write."""
         try:
-            texts = self.spark.read.text(f"{self.path}/{VERSIONS}")
+            texts = self.spark.read.schema("value string, number long").text(f"{self.path}/{VERSIONS}")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
-        newest = texts.orderBy(F.desc("number")).first()
-        return None if newest is None else {"number": newest["number"], **json.loads(newest["value"])}
+        found = texts if number is None else texts.where(F.col("number") == number)
+        newest = found.orderBy(F.desc("number")).first()
+        return None if newest is None else {"notes": {}, "number": newest["number"], **json.loads(newest["value"])}
+
+    def note(self, name: str) -> object:
+        """What the newest version notes under ``name``, or None; reads no rows of the table."""
+        return ((self.version() or {}).get("notes") or {}).get(name)
+
+    def annotate(self, **notes: object) -> None:
+        """Add notes to the table and leave its rows as they are."""
+        before = self.version()
+        self._add_version(before, {**before, "notes": before["notes"] | notes})
 
-    def _publish(self, run: str, schema: StructType, before: dict | None) -> None:
-        """Make the partitions of a finished run part of the table, in place of ``before``'s."""
+    def _publish(self, run: str, schema: StructType, before: dict | None, replaced: Iterable[str] = (), notes: dict | None = None) -> None:
+        """Make the partitions of a finished run part of the table, in place of ``before``'s and those ``replaced``."""
         fields = [f for f in schema.fields if f.name != self.partition_column]
         fields += [f for f in schema.fields if f.name == self.partition_column]
-        written = self.spark.read.schema(StructType(fields)).parquet(f"{self.path}/run={run}").inputFiles()
-        names = {f.split(f"/{self.partition_column}=")[1].split("/")[0] for f in written if f"/{self.partition_column}=" in f}
-        partitions = (before or {}).get("partitions", {}) | {name: run for name in names}
-        text = json.dumps({"schema": StructType(fields).jsonValue(), "partitions": partitions})
-        number = before["number"] + 1 if before else 1
-        self.spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(
-            f"{self.path}/{VERSIONS}/number={number}"
-        )
-
-    def read(self) -> DataFrame | None:
-        """The stored table, or None when nothing has been written yet."""
-        version = self.version()
+        names = {""}
+        if self.partition_column:
+            written = self.spark.read.schema(StructType(fields)).parquet(f"{self.path}/run={run}").inputFiles()
+            names = {f.split(f"/{self.partition_column}=")[1].split("/")[0] for f in written if f"/{self.partition_column}=" in f}
+        kept = {name: run for name, run in (before or {}).get("partitions", {}).items() if name not in set(replaced)}
+        content = {"schema": StructType(fields).jsonValue(), "partitions": kept | {name: run for name in names}}
+        self._add_version(before, {**content, "notes": (before or {}).get("notes", {}) | (notes or {})})
+
+    def _add_version(self, before: dict | None, content: dict) -> None:
+        """Write the version after ``before``. Numbers whose folder a stopped write left without content are passed over."""
+        known = before["number"] if before else 0
+        number = known + 1
+        text = json.dumps({k: v for k, v in content.items() if k != "number"})
+        row = self.spark.createDataFrame([(text,)], "value string").coalesce(1)
+        while True:
+            try:
+                return row.write.mode("errorifexists").text(f"{self.path}/{VERSIONS}/number={number}")
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+                if (self.version() or {"number": 0})["number"] != known:
+                    raise RuntimeError(f"another job has written to {self.path}") from error
+                number += 1
+
+    def changed_since(self, number: int | None) -> set[str]:
+        """Names of the partitions written after version ``number``; all of them if it is None."""
+        before = (self.version(number) if number else None) or {"partitions": {}}
+        now = self.version() or {"partitions": {}}
+        return {name for name, run in now["partitions"].items() if before["partitions"].get(name) != run}
+
+    def read(self, number: int | None = None, partitions: Iterable[str] | None = None) -> DataFrame | None:
+        """The stored table, or None when nothing has been written yet.
+
+        ``number`` asks for an earlier version, and ``partitions`` for some partitions by name.
+        """
+        version = self.version(number)
         if version is None:
             return None
         schema = StructType.fromJson(version["schema"])
-        paths = [f"{self.path}/run={run}/{self.partition_column}={name}" for name, run in version["partitions"].items()]
+        wanted = version["partitions"] if partitions is None else {n: version["partitions"][n] for n in partitions if n in version["partitions"]}
+        paths = [f"{self.path}/run={run}" + (f"/{self.partition_column}={name}" if self.partition_column else "") for name, run in wanted.items()]
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.fieldNames())
+        reader = self.spark.read.schema(schema)
+        return (reader.option("basePath", self.path) if self.partition_column else reader).parquet(*paths).select(*schema.fieldNames())
 
     def columns(self) -> list[str] | None:
         table = self.read()
         return None if table is None else [c for c in table.columns if c != self.partition_column]
 
-    def max_of(self, column: Column) -> object:
-        """One scalar: the maximum of ``column`` over the stored table (None if empty)."""
-        table = self.read()
-        if table is None:
-            return None
-        return table.agg(F.max(column)).first()[0]
-
     def _clustered(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Range-partition rows by (partition, key) so each task writes one or two
         partitions, sorted by key: few files per partition and tight min/max statistics,
         with no task owning a whole (possibly huge) partition."""
-        return df.repartitionByRange(self.partition_column, *keys)
+        by = [c for c in (self.partition_column, *keys) if c]
+        return df.repartitionByRange(*by) if by else df
 
-    def overwrite(self, df: DataFrame, partition_value: Column, keys: Sequence[str] = ()) -> None:
-        """Replace the whole table, clustered by partition and then ``keys``."""
-        rows = self._clustered(df.withColumn(self.partition_column, partition_value), keys)
+    def overwrite(self, df: DataFrame, partition_value: Column | None = None, keys: Sequence[str] = (), track: Column | None = None, **notes: object) -> None:
+        """Replace the whole table, clustered by partition and then ``keys``; note the maximum of ``track`` as its mark."""
+        rows = df.withColumn(self.partition_column, partition_value) if self.partition_column else df
+        rows = self._clustered(rows, keys)
         before = self.version()
         run = self._write(rows)
-        self._publish(run, rows.schema, before and before | {"partitions": {}})
+        if track is not None:
+            notes["mark"] = self.spark.read.schema(rows.schema).parquet(f"{self.path}/run={run}").agg(F.max(track)).first()[0]
+        self._publish(run, rows.schema, before, (before or {}).get("partitions", ()), notes)
 
     def _write(self, rows: DataFrame) -> str:
         run = uuid.uuid4().hex
-        rows.write.partitionBy(self.partition_column).parquet(f"{self.path}/run={run}")
+        writer = rows.write.partitionBy(self.partition_column) if self.partition_column else rows.write
+        writer.parquet(f"{self.path}/run={run}")
         return run
 
     def merge(
@@ -158,41 +196,38 @@ class PartitionedTable:
         partition_value: Column,
         track: Column | None = None,
         combine=None,
-    ):
+        also: Iterable[str] = (),
+        **notes: object,
+    ) -> set[str]:
         """Upsert ``changes`` by ``keys``, rewriting only the partitions they touch.
 
         ``combine(existing, changes)`` replaces the plain upsert when stored and incoming
-        rows must be reconciled otherwise (for instance, keep whichever version is newer).
+        rows must be reconciled otherwise (for instance, keep whichever version is newer), and
+        ``also`` names partitions in which it may drop rows that no change touches.
+        With ``track``, the greatest value merged so far is noted as the table's mark.
 
-        Returns ``(touched partition values, max of track)``: one small aggregate row. The
-        changes are cached for the duration of the merge so they are computed once.
+        Returns the names of the touched partitions. The changes are cached for the duration of
+        the merge so they are computed once; a first build has nothing to merge and isn't cached.
         """
+        before = self.version()
+        if before is None:
+            self.overwrite(changes, partition_value, keys, track, **notes)
+            return self.changed_since(None)
         changes = changes.withColumn(self.partition_column, partition_value).cache()
         try:
             part = F.col(self.partition_column)
             summary = changes.agg(
-                F.collect_set(part).alias("touched"),
-                F.count(F.when(part.isNull(), F.lit(1))).alias("null_partition_rows"),
-                F.count(F.lit(1)).alias("rows"),
-                (F.max(track) if track is not None else F.lit(None)).alias("tracked"),
+                F.collect_set(F.coalesce(part.cast("string"), F.lit(NULL_PARTITION))).alias("touched"),
+                (F.max(track) if track is not None else F.lit(None)).alias("mark"),
             ).first()
-            if summary["rows"] == 0:
-                return [], None
-            touched = list(summary["touched"])
-            existing = self.read()
-            if existing is None:
-                merged = changes
-            else:
-                selector = part.isin(touched) if touched else F.lit(False)
-                if summary["null_partition_rows"]:
-                    selector = selector | part.isNull()
-                touched_rows = existing.where(selector)
-                merged = (combine or (lambda old, new: upsert(old, new, keys)))(touched_rows, changes)
+            touched = {*summary["touched"], *also}
+            if not touched:
+                return touched
+            if track is not None:
+                notes["mark"] = max((m for m in (before["notes"].get("mark"), summary["mark"]) if m is not None), default=None)
+            merged = (combine or (lambda old, new: upsert(old, new, keys)))(self.read(partitions=touched), changes)
             merged = self._clustered(merged, keys)
-            before = self.version()
-            self._publish(self._write(merged), merged.schema, before)
-            if summary["null_partition_rows"]:
-                touched.append(None)
-            return touched, summary["tracked"]
+            self._publish(self._write(merged), merged.schema, before, touched, notes)
+            return touched
         finally:
             changes.unpersist()

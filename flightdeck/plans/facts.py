@@ -21,7 +21,8 @@ from flightdeck.operators.incremental import (
     IGNORE_NEW_COLUMNS,
     PartitionedTable,
     evolve_schema,
-    rows_after,
+    null_safe_match,
+    rows_after_date,
     rows_after_time,
 )
 from flightdeck.schemas import (
@@ -55,6 +56,10 @@ class FactSpec:
     def partition_value(self) -> Column:
         return month_number(self.date_column)
 
+    def track(self) -> Column:
+        """What the mark is the maximum of: load times in microseconds, or dates in days, since 1970."""
+        return F.unix_micros("_ingested_at") if self.mark == "ingest" else F.unix_date(self.date_column)
+
     def table(self, spark, path: str) -> PartitionedTable:
         return PartitionedTable(spark, path, PARTITION_COLUMN)
 
@@ -73,43 +78,75 @@ FLEET_FACT = FactSpec(
 )
 
 
-def current_mark(spec: FactSpec, table: PartitionedTable):
-    """The fact's high-water mark: epoch micros of the newest load, or the newest date."""
-    if spec.mark == "ingest":
-        return table.max_of(F.unix_micros("_ingested_at"))
-    return table.max_of(F.col(spec.date_column))
-
-
-def pending_changes(spec: FactSpec, silver: DataFrame, mark) -> DataFrame:
+def pending_changes(spec: FactSpec, silver: DataFrame, mark: int | None) -> DataFrame:
     """Silver rows the next incremental run merges; all rows when the fact is empty."""
     if spec.mark == "ingest":
         return rows_after_time(silver, "_ingested_at", mark)
-    return rows_after(silver, spec.date_column, mark)
+    return rows_after_date(silver, spec.date_column, mark)
 
 
-def merge_into_fact(spec: FactSpec, table: PartitionedTable, silver: DataFrame, mark="read"):
+def merge_into_fact(spec: FactSpec, table: PartitionedTable, silver: DataFrame) -> None:
     """One incremental run: merge Silver rows beyond the fact's mark into the stored fact.
 
-    ``mark`` may be passed when the caller already tracks it; by default it is read from
-    the fact (an existing but empty fact counts as a first build). Returns the fact's
-    mark after the run, advanced only once the write has completed.
+    The mark is noted with the fact, so finding it reads no fact rows; an existing but empty fact
+    has none and counts as a first build. Rows of withdrawn loads stay out.
     """
-    if mark == "read":
-        mark = current_mark(spec, table)
-    changes = spec.to_fact(pending_changes(spec, silver, mark))
-    target_columns = table.columns()
-    if spec.schema_policy == IGNORE_NEW_COLUMNS and target_columns is not None:
-        changes = changes.select(*(c for c in target_columns if c in changes.columns))
-    track = F.unix_micros("_ingested_at") if spec.mark == "ingest" else F.col(spec.date_column)
-    _, newest = table.merge(changes, spec.key, spec.partition_value(), track)
-    if newest is None:
-        return mark
-    return newest if mark is None else max(mark, newest)
+    merge_changes(spec, table, pending_changes(spec, silver, table.note("mark")))
 
 
 def full_refresh(spec: FactSpec, table: PartitionedTable, silver: DataFrame) -> None:
-    """Replace the whole fact from all Silver rows; its mark restarts from the new data."""
-    table.overwrite(spec.to_fact(silver), spec.partition_value(), spec.key)
+    """Replace the whole fact from all Silver rows; its mark restarts from the new data.
+
+    If loads have been withdrawn, stage ``silver`` from :func:`accepted` raw rows.
+    """
+    table.overwrite(spec.to_fact(accepted(table, silver)), spec.partition_value(), spec.key, spec.track())
+
+
+def _loaded_between(spans: list[list[int]]) -> Column:
+    """Whether a row was loaded in one of several spans of time (microseconds, the end excluded)."""
+    inside = F.lit(False)
+    for since, until in spans:
+        inside = inside | ((F.col("_ingested_at") >= F.timestamp_micros(F.lit(since))) & (F.col("_ingested_at") < F.timestamp_micros(F.lit(until))))
+    return inside
+
+
+def accepted(table: PartitionedTable, rows: DataFrame) -> DataFrame:
+    """Rows without those of loads that were withdrawn from a fact."""
+    spans = table.note("withdrawn")
+    return rows.where(~_loaded_between(spans)) if spans and "_ingested_at" in rows.columns else rows
+
+
+def withdraw_loads(spec: FactSpec, table: PartitionedTable, raw: DataFrame, raw_key: list[Column], stage: Callable[[DataFrame], DataFrame], since: int, until: int) -> DataFrame:
+    """Take the rows loaded from ``since`` until before ``until`` (microseconds) back out of a fact.
+
+    Each fact row of those loads gives way to the latest version of its key among the other loads
+    in ``raw``, or is removed if there is none; only its months are rewritten. The span is noted
+    with the fact, so later merges leave those loads out, and withdrawing them again changes
+    nothing. ``raw_key`` gives the fact's key for raw rows. Returns one row per key that changes:
+    ``old`` and ``new``, the staged row before and after (NULL if removed).
+    """
+    span, spans = [since, until], table.note("withdrawn") or []
+    noted = spans if span in spans else [*spans, span]
+    fact = table.read()
+    faulty = fact.where(_loaded_between([span]))
+    keys = faulty.select(*(F.col(c).alias(f"__{c}") for c in spec.key))
+    match = F.lit(True)
+    for column, name in zip(raw_key, spec.key):
+        match = match & column.eqNullSafe(F.col(f"__{name}"))
+    earlier = stage(raw.where(~_loaded_between(noted)).join(keys, match, "left_semi"))
+
+    def restore(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
+        kept = stored.join(withdrawn, null_safe_match(stored, withdrawn, spec.key), "left_anti")
+        restored = spec.to_fact(earlier).withColumn(PARTITION_COLUMN, spec.partition_value())
+        return kept.unionByName(restored, allowMissingColumns=True)
+
+    if not table.merge(faulty, spec.key, spec.partition_value(), combine=restore, withdrawn=noted) and noted != spans:
+        table.annotate(withdrawn=noted)
+    old, new = faulty.select(F.struct("*").alias("old")), earlier.select(F.struct("*").alias("new"))
+    same = F.lit(True)
+    for name in spec.key:
+        same = same & F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))
+    return old.join(new, same, "left")
 
 
 def read_fact(spec: FactSpec, table: PartitionedTable, extra: list[str] = ()) -> DataFrame:
@@ -144,13 +181,13 @@ def merge_loads(
     holds: a backfill of a year costs about as much as one rebuild, and a streaming
     micro-batch of one load costs one daily run.
     """
-    mark = current_mark(spec, table)
+    raw, mark = accepted(table, raw), table.note("mark")
     if spec.mark == "ingest":
         changes = stage(rows_after_time(raw, "_ingested_at", mark))
         merge_changes(spec, table, changes)
         return
     load = F.unix_micros("_ingested_at")
-    per_load = raw.groupBy(load.alias("load_micros")).agg(F.max(strict_date(date_text_column)).alias("newest"))
+    per_load = raw.groupBy(load.alias("load_micros")).agg(F.max(F.unix_date(strict_date(date_text_column))).alias("newest"))
     loads = sorted((r["load_micros"], r["newest"]) for r in per_load.collect())
     if not loads:
         return
@@ -162,11 +199,11 @@ def merge_loads(
         marks.append((load_micros, takes_all, newest))
         if load_newest is not None and (newest is None or load_newest > newest):
             newest = load_newest
-    schema = "load_micros long, takes_all boolean, mark_before date"
+    schema = "load_micros long, takes_all boolean, mark_before long"
     mark_table = F.broadcast(raw.sparkSession.createDataFrame(marks, schema))
     staged = stage(raw, per_load=True).withColumn("load_micros", load)
     passed = staged.join(mark_table, "load_micros").where(
-        F.col("takes_all") | (F.col(spec.date_column) > F.col("mark_before"))
+        F.col("takes_all") | (F.unix_date(spec.date_column) > F.col("mark_before"))
     )
     first_entry = keep_earliest_load(passed, spec.key)
     merge_changes(spec, table, first_entry.drop("load_micros", "takes_all", "mark_before"))
@@ -178,8 +215,10 @@ def keep_earliest_load(df: DataFrame, key: list[str]) -> DataFrame:
 
 
 def merge_changes(spec: FactSpec, table: PartitionedTable, silver_changes: DataFrame) -> None:
-    changes = spec.to_fact(silver_changes)
+    """Upsert Silver rows into a fact, less those of withdrawn loads."""
+    changes = accepted(table, silver_changes)
+    changes = spec.to_fact(changes)
     target_columns = table.columns()
     if spec.schema_policy == IGNORE_NEW_COLUMNS and target_columns is not None:
         changes = changes.select(*(c for c in target_columns if c in changes.columns))
-    table.merge(changes, spec.key, spec.partition_value())
+    table.merge(changes, spec.key, spec.partition_value(), spec.track())

@@ -9,7 +9,7 @@ partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions import delay_category, lenient_double, season, strict_date, utilization_level
@@ -34,6 +34,11 @@ def dedup_keys(key: list[str], per_load: bool) -> list[str]:
     return [*key, "_ingested_at"] if per_load else key
 
 
+def flight_raw_key() -> list[Column]:
+    """The business key of a raw flight, part by part as in Silver."""
+    return [strict_date("fl_date"), *map(F.col, ("op_carrier", "op_carrier_fl_num", "origin", "dest"))]
+
+
 def _stage_flights(raw: DataFrame, flight_number, dep_delay, arr_delay, is_cancelled, per_load=False) -> DataFrame:
     # Only the parsed date is added before deduplication: the other key parts are the
     # raw columns themselves, so the shuffle carries each raw row once, and typing

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from flightdeck.operators.incremental import PartitionedTable
 from flightdeck.schemas import TABLES
 
 
@@ -43,19 +44,33 @@ def load_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return a scan of what was written.
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and return a scan of what was written.
 
     Later models read the written table, which cuts the lineage at layer boundaries so a
     lost executor recomputes from stored files rather than from the raw feeds.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace the standing table at ``path`` and return a scan of it.
+
+    The new rows are written beside the old ones, and the table switches to them in one step, so
+    it can be read at any time and a write that stops halfway changes nothing.
+    :func:`read_standing` reads it.
+    """
+    table = PartitionedTable(df.sparkSession, path)
+    table.overwrite(df)
+    return table.read()
+
+
+def read_standing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table last written to ``path`` by :func:`replace_table`, or None."""
+    return PartitionedTable(spark, path).read()
+
+
 def write_clustered(df: DataFrame, path: str, columns: Sequence[str], then_by: Sequence[str] = ()) -> DataFrame:
     """Rewrite ``df`` range-clustered on ``columns`` so files cover disjoint value ranges.
 
