@@ -94,14 +94,17 @@ class PartitionedTable:
     def version(self, number: int | None = None) -> dict | None:
         """A version (number, schema, partitions, notes), by default the newest; None before the first write."""
         try:
-            texts = self.spark.read.schema("value string, number long").text(f"{self.path}/{VERSIONS}")
+            files = self.spark.read.schema("value string").option("recursiveFileLookup", "true").text(f"{self.path}/{VERSIONS}").inputFiles()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
-        found = texts if number is None else texts.where(F.col("number") == number)
-        newest = found.orderBy(F.desc("number")).first()
-        return None if newest is None else {"notes": {}, "number": newest["number"], **json.loads(newest["value"])}
+        numbered = {int(file.split("/number=")[1].split("/")[0]): file for file in files}
+        for found in sorted(numbered, reverse=True) if number is None else [number]:
+            content = self.spark.read.text(numbered[found]).first()
+            if content is not None:  # else a write stopped before it had any
+                return {"notes": {}, "number": found, **json.loads(content["value"])}
+        return None
 
     def note(self, name: str) -> object:
         """What the newest version notes under ``name``, or None; reads no rows of the table."""
