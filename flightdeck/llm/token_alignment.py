@@ -34,7 +34,7 @@ from .texts import cuts
 from .words import pieces, text_bytes
 
 #: Texts of so many bytes look up their pairs together.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 #: Pairs are dealt by their first id into so many vectors, so each stays small at any vocabulary in use.
 VECTORS = 64
 #: Vectors that are added up in one task.
