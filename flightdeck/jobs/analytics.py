@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightdeck.jobs.marts import daily_airport_conditions_plan, daily_flight_stats
 from flightdeck.jobs.staging import staged_fleet_days, staged_flights, staged_weather
-from flightdeck.operators.joins import star_join
-from flightdeck.plans import analytics, delay_reports, staging
+from flightdeck.plans import analytics, delay_forecast, delay_reports, fleet_reports, load_drift, staging
 from flightdeck.plans.regression import ols
-from flightdeck.sources.tables import read_table
+from flightdeck.sources.storage import new_run_dir
+from flightdeck.sources.tables import materialize, read_table
 
 WEATHER_READINGS = ["avg_temp_c", "precipitation_mm", "avg_wind_speed_kmh", "visibility_km"]
 
@@ -36,7 +36,9 @@ def worst_delay_airports_daily(spark: SparkSession, tables_dir: str) -> DataFram
 
 def delay_weather_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares fit of the daily delayed percentage on the day's weather readings."""
-    return ols(daily_airport_conditions_plan(spark, tables_dir), "pct_flights_delayed", WEATHER_READINGS)
+    mart = daily_airport_conditions_plan(spark, tables_dir).select("pct_flights_delayed", *WEATHER_READINGS)
+    stored = materialize(mart, f"{new_run_dir(spark, 'delay_weather_regression')}/readings")  # read twice
+    return ols(stored, "pct_flights_delayed", WEATHER_READINGS)
 
 
 def carrier_month_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,14 +68,7 @@ def fleet_month_utilization(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def operator_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly load factor per operating airline of the current aircraft list."""
-    with_operator = star_join(
-        staged_fleet_days(spark, tables_dir),
-        read_table(spark, tables_dir, "aircraft"),
-        "aircraft_key",
-        "tail_number",
-        {"operator_airline": "operator_airline"},
-    )
-    return analytics.operator_load_factor(with_operator)
+    return analytics.operator_load_factor(staged_fleet_days(spark, tables_dir), read_table(spark, tables_dir, "aircraft"))
 
 
 def severe_weather_cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,3 +116,29 @@ def delay_figure_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily delay figures of each airport as they stood after every load."""
     per_load = staging.stage_flights(read_table(spark, tables_dir, "flight_rows"), per_load=True)
     return delay_reports.delay_figure_revisions(per_load)
+
+
+def maintenance_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each aircraft's maintenance visits and the flying done between them."""
+    return fleet_reports.maintenance_visits(staged_fleet_days(spark, tables_dir))
+
+
+def reconcile_fleet_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both utilization feeds matched by aircraft and day, with what differs or is missing."""
+    station = staging.stage_fleet_days(read_table(spark, tables_dir, "station_fleet_days"))
+    return fleet_reports.reconcile_fleet_feeds(staged_fleet_days(spark, tables_dir), station)
+
+
+def feed_load_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A profile of every column of every daily load, with the figures that break with the loads before."""
+    names = ["flight_rows", "flight_text_rows", "weather_rows", "fleet_days", "station_fleet_days"]
+    return load_drift.feed_load_drift({name: read_table(spark, tables_dir, name) for name in names})
+
+
+#: Flights from this day on are forecast from those before it.
+FORECAST_FROM = "2026-12-01"
+
+
+def predict_flight_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of a late departure for each flight from FORECAST_FROM on."""
+    return delay_forecast.forecast_delays(staged_flights(spark, tables_dir), staged_weather(spark, tables_dir), FORECAST_FROM)

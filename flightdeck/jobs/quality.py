@@ -63,13 +63,18 @@ def quarantine_flight_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def land_validated_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land every flight batch that passes all rules under its run date; skip landed dates."""
-    landing_dir = f"{new_run_dir(spark, 'land_validated_flights')}/landing/flights"
+def land_validated_flights(spark: SparkSession, tables_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Land every flight batch that passes all rules under its run date.
+
+    Give the same ``landing_dir`` each day; batches landed there before are not written again.
+    """
+    run_dir = new_run_dir(spark, "land_validated_flights")
     flagged, rules = _flight_rules(spark, tables_dir)
-    landing.land_passing_batches(flagged, rules, landing_dir, landing.to_flight_landing)
+    judged = materialize(landing.judge_batches(flagged, rules), f"{run_dir}/judged")
+    landing_dir = landing_dir or f"{run_dir}/landing/flights"
+    landing.land_new_batches(flagged, judged, landing_dir, landing.to_flight_landing)
     schema = StructType([*FLIGHT_LANDING.fields, StructField("run_date", DateType())])
-    landed = read_if_exists(spark, landing_dir, schema)
+    landed = read_if_exists(spark, f"{landing_dir}/files", schema)
     if landed is None:  # no batch passed
         landed = spark.createDataFrame([], schema)
     return landed.select("run_date", *landing.FLIGHT_LANDING_NAMES.values())
@@ -158,9 +163,13 @@ def _full_facts(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def audit_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four dimension primary keys and nine fact foreign keys, checked against the data."""
-    dims = dimension_frames(spark, tables_dir)
-    built = _full_facts(spark, tables_dir)
+    """The four dimension primary keys and nine fact foreign keys, checked against the data.
+
+    Each fact is built once and stored with its foreign keys alone, which all its checks read.
+    """
+    dims, run_dir = dimension_frames(spark, tables_dir), new_run_dir(spark, "audit_constraints")
+    keys = ["date_key", "carrier_code", "origin_airport", "dest_airport", "airport_code", "aircraft_key"]
+    built = {name: materialize(fact.select(*(c for c in keys if c in fact.columns)), f"{run_dir}/{name}") for name, fact in _full_facts(spark, tables_dir).items()}
     flights, weather, fleet = built[FLIGHT_FACT.name], built[WEATHER_FACT.name], built[FLEET_FACT.name]
     parts = [
         quality.primary_key_violations("dim_date", dims["dim_date"], "date_key"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions import month_start, strict_date, utc_date
 from flightdeck.functions.aggregates import count_where, rounded_mean, rounded_share, rounded_sum
+from flightdeck.operators.joins import star_join
 
 
 def _sum_long(column: str):
@@ -136,15 +137,20 @@ def fleet_month_utilization(fleet: DataFrame) -> DataFrame:
     )
 
 
-def operator_load_factor(fleet_with_operator: DataFrame) -> DataFrame:
-    """Monthly seat-kilometres and load factor per operating airline."""
+def operator_load_factor(fleet: DataFrame, aircraft: DataFrame) -> DataFrame:
+    """Monthly seat-kilometres and load factor per operating airline.
+
+    Days are summed by aircraft and month before they meet the aircraft list.
+    """
+    monthly = fleet.groupBy("aircraft_key", month_start("flight_date").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("aircraft_days"),
+        _sum_long("available_seat_kilometers").alias("ask"),
+        _sum_long("revenue_passenger_kilometers").alias("rpk"),
+    )
+    operated = star_join(monthly, aircraft, "aircraft_key", "tail_number", {"operator_airline": "operator_airline"})
     return (
-        fleet_with_operator.groupBy("operator_airline", month_start("flight_date").alias("month_start"))
-        .agg(
-            F.count(F.lit(1)).alias("aircraft_days"),
-            _sum_long("available_seat_kilometers").alias("ask"),
-            _sum_long("revenue_passenger_kilometers").alias("rpk"),
-        )
+        operated.groupBy("operator_airline", "month_start")
+        .agg(*(F.sum(c).alias(c) for c in ("aircraft_days", "ask", "rpk")))
         .withColumn("load_factor_pct", load_factor(F.col("rpk"), F.col("ask")))
     )
 
@@ -195,51 +201,34 @@ def flight_correction_audit(raw: DataFrame) -> DataFrame:
     """Flight keys loaded more than once: loads, distinct versions, and whether the kept
     version differs from the first.
 
-    Three partial aggregations (key+load+version, key+load, key) replace a window over
-    raw rows, so even a key repeated in a third of all rows is combined map-side.
+    One aggregation by key replaces a window over raw rows, so even a key repeated in a third
+    of all rows is combined map-side. The versions of the first and the last load are the
+    extremes of (load, version) and of (minus load, version).
     """
     key = ["fl_date", "op_carrier", "op_carrier_fl_num", "origin", "dest"]
-    version = F.struct("dep_delay", "arr_delay", "cancelled")
-    versions = raw.groupBy(*key, "_ingested_at", version.alias("version")).agg(F.count(F.lit(1)).alias("n"))
-    per_load = versions.groupBy(*key, "_ingested_at").agg(
-        F.sum("n").alias("rows"), F.min("version").alias("vmin"), F.max("version").alias("vmax")
-    )
-    per_key = per_load.groupBy(*key).agg(
-        F.sum("rows").alias("row_count"),
-        F.count(F.lit(1)).alias("load_count"),
-        F.min(F.struct("_ingested_at", "vmin", "vmax")).alias("first"),
-        F.max(F.struct("_ingested_at", "vmin", "vmax")).alias("last"),
-    )
-    version_counts = versions.groupBy(*key).agg(F.count_distinct("version").alias("version_count"))
-    joined = per_key.where(F.col("row_count") > 1).join(
-        version_counts, [per_key[c].eqNullSafe(version_counts[c]) for c in key], "inner"
-    )
-    first, last = F.col("first"), F.col("last")
-    unchanged = (
-        (first["vmin"] == first["vmax"]) & (last["vmin"] == last["vmax"]) & (first["vmin"] == last["vmin"])
-    )
-    return joined.select(
-        *(per_key[c] for c in key),
-        "row_count",
-        "load_count",
-        "version_count",
-        first["_ingested_at"].alias("first_loaded_at"),
-        last["_ingested_at"].alias("last_loaded_at"),
-        (~unchanged).alias("changed"),
+    version, load = F.struct("dep_delay", "arr_delay", "cancelled").alias("version"), F.unix_micros("_ingested_at")
+    later, sooner = F.struct(load.alias("load"), version), F.struct((-load).alias("load"), version)
+    per_key = raw.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct("_ingested_at").alias("load_count"),
+        F.count_distinct(version).alias("version_count"),
+        F.min("_ingested_at").alias("first_loaded_at"),
+        F.max("_ingested_at").alias("last_loaded_at"),
+        F.array(*(x["version"] for x in (F.min(later), F.max(sooner), F.min(sooner), F.max(later)))).alias("ends"),
     )
+    changed = F.size(F.array_distinct("ends")) > 1
+    return per_key.where(F.col("row_count") > 1).withColumn("changed", changed).drop("ends")
 
 
-def approx_distinct_flights_per_origin_day(raw: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Estimated distinct flights per raw (date, origin), by HyperLogLog++ sketches.
+def approx_distinct_flights_per_origin_day(raw: DataFrame, log2_buckets: int = 12) -> DataFrame:
+    """Estimated distinct flights per raw (date, origin), by HyperLogLog sketches.
 
-    Each task keeps one fixed-size sketch per group and the shuffle merges sketches, so
-    the cost does not grow with repeats or reloads of a flight.
+    Each task keeps one sketch of bounded size per group and the shuffle merges sketches, so
+    the cost does not grow with repeats or reloads of a flight. Small groups are counted exactly.
     """
-    triple = F.when(
-        F.col("op_carrier").isNotNull() & F.col("op_carrier_fl_num").isNotNull() & F.col("dest").isNotNull(),
-        F.struct("op_carrier", "op_carrier_fl_num", "dest"),
-    )
-    return raw.groupBy("fl_date", "origin").agg(F.approx_count_distinct(triple, rsd).alias("distinct_flights"))
+    parts = [F.col(c) for c in ("op_carrier", "op_carrier_fl_num", "dest")]
+    triple = F.when(parts[0].isNotNull() & parts[1].isNotNull() & parts[2].isNotNull(), F.xxhash64(*parts))
+    return raw.groupBy("fl_date", "origin").agg(F.hll_sketch_estimate(F.hll_sketch_agg(triple, log2_buckets)).alias("distinct_flights"))
 
 
 def approx_distinct_aircraft_per_airport_month(raw: DataFrame, rsd: float = 0.015) -> DataFrame:
