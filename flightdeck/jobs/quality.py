@@ -280,15 +280,37 @@ def model_checks(bronze, silver, gold) -> list[DataFrame]:
     return reports
 
 
+_FLIGHT_CODES = {"op_carrier": "carriers", "origin": "airports", "dest": "airports"}
+_STAGED_FLIGHT_CODES = {"carrier_code": "carriers", "origin_airport": "airports", "dest_airport": "airports"}
+_FLEET_CODES = {"airport_code": "airports", "aircraft_key": "aircraft"}
+#: For each feed: the lists that its code columns refer to, before and after staging, how it is staged, and its key.
+_CODED_FEEDS = {
+    "flight_rows": (_FLIGHT_CODES, _STAGED_FLIGHT_CODES, staging.stage_flights, FLIGHT_KEY),
+    "flight_text_rows": (_FLIGHT_CODES, _STAGED_FLIGHT_CODES, staging.stage_flights_text, FLIGHT_KEY),
+    "weather_rows": ({"airport_code": "airports"}, {"airport_code": "airports"}, staging.stage_weather, WEATHER_KEY),
+    "fleet_days": (_FLEET_CODES, _FLEET_CODES, staging.stage_fleet_days, FLEET_KEY),
+}
+
+
 def unmatched_code_triage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airport, carrier and aircraft codes that the feeds use but the lists lack."""
-    flight = {"op_carrier": "carriers", "origin": "airports", "dest": "airports"}
-    columns = {
-        "flight_rows": flight, "flight_text_rows": flight, "weather_rows": {"airport_code": "airports"},
-        "fleet_days": {"airport_code": "airports", "aircraft_key": "aircraft"},
-    }
     codes = {"carriers": "carrier_code", "airports": "airport_code", "aircraft": "tail_number"}
     return code_triage.unmatched_code_triage(
-        {name: (read_table(spark, tables_dir, name), used) for name, used in columns.items()},
+        {name: (read_table(spark, tables_dir, name), used) for name, (used, *_) in _CODED_FEEDS.items()},
         {name: (read_table(spark, tables_dir, name), code) for name, code in codes.items()},
     )
+
+
+def mend_feed_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct miswritten codes in the feeds, rebuild Silver from them, and list every row that changes its key.
+
+    The mended Silver tables go to a new folder; the raw tables stay as they are.
+    """
+    run_dir = new_run_dir(spark, "mend_feed_codes")
+    triage = materialize(unmatched_code_triage(spark, tables_dir).select("list_name", "code", "likely_code"), f"{run_dir}/triage")
+    changes = []
+    for feed, (raw_codes, codes, stage, key) in _CODED_FEEDS.items():
+        raw = read_table(spark, tables_dir, feed)
+        materialize(stage(code_triage.mend_codes(raw, raw_codes, triage)), f"{run_dir}/silver/{feed}")
+        changes.append(code_triage.mended_keys(feed, stage(raw), key, codes, triage))
+    return checks.union_reports(changes)

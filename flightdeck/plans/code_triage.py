@@ -1,10 +1,10 @@
-"""Codes that the feeds use but the reference lists lack, each with its likely intended code."""
+"""Codes that the feeds use but the reference lists lack: triage by likely intended code, and mending."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,28 @@ def unmatched_code_triage(
     )
     unlisted = used.join(listed, ["list_name", "code"], "left_anti")
     return unlisted.withColumn("plain", plain).join(likely, ["list_name", "plain"], "left").drop("plain")
+
+
+def mend_codes(rows: DataFrame, columns: dict[str, str], triage: DataFrame) -> DataFrame:
+    """Replace each unlisted code by its likely code, where it has one; nothing else changes.
+
+    ``columns`` names the list that each code column refers to. Mended codes are listed, so
+    mending again changes nothing.
+    """
+    order = rows.columns
+    for column, name in columns.items():
+        known = triage.where((F.col("list_name") == name) & F.col("likely_code").isNotNull())
+        rows = rows.join(known.select(F.col("code").alias(column), "likely_code"), column, "left")
+        rows = rows.withColumn(column, F.coalesce("likely_code", column)).drop("likely_code")
+    return rows.select(*order)
+
+
+def mended_keys(feed: str, staged: DataFrame, key: list[str], columns: dict[str, str], triage: DataFrame) -> DataFrame:
+    """Staged rows of a feed whose key holds a mended code: the old key, the new one, and whether another row shares that."""
+    before = F.array(*(F.col(c).cast("string") for c in key))
+    rows = mend_codes(staged.select(*key, before.alias("before")), columns, triage)
+    rows = rows.select("before", F.array(*(F.col(c).cast("string") for c in key)).alias("new_key"))
+    # Few rows share a key after mending, as no two shared it before.
+    shared = rows.withColumn("merged", F.count("*").over(Window.partitionBy("new_key")) > 1).where("not (before <=> new_key)")
+    old = [F.get("before", F.lit(i)).alias(f"key_{i + 1}") for i in range(5)]
+    return shared.select(F.lit(feed).alias("feed"), *old, "new_key", "merged")

@@ -1,15 +1,13 @@
 """Approximate queries against exact brute force, and the clustered rewrite's file layout."""
 
-import glob
 import math
-import os
 
-import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from flightdeck.jobs import analytics, quality, staging
 from flightdeck.sources.tables import read_table
-from tests.conftest import SF
+from tests.conftest import SF, TEST_DATA_DIR
 
 
 def within(estimate, exact):
@@ -58,16 +56,36 @@ def test_delay_quantiles_within_rank_error(spark):
             assert ranks and min(abs(rank - target) for rank in ranks) <= 0.01 * n + 1e-9
 
 
-def test_recluster_keeps_rows_and_separates_dates(spark):
+@pytest.fixture
+def six_partitions(spark):
+    """Keeps shuffles in six partitions; else so few rows end up in one file."""
+    names = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "6"}
+    before = {name: spark.conf.get(name) for name in names}
+    for name, value in names.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_recluster_keeps_rows_and_separates_dates(spark, six_partitions):
     source = read_table(spark, SF, "fleet_days")
     rewritten = quality.recluster_fleet_bronze(spark, SF)
     assert sorted(map(str, rewritten.collect())) == sorted(map(str, source.collect()))
-    path = rewritten.inputFiles()[0].replace("file://", "")
-    ranges = []
-    for file in glob.glob(os.path.join(os.path.dirname(path), "*.parquet")):
-        dates = [d for d in pq.read_table(file, columns=["fl_date"]).column("fl_date").to_pylist() if d is not None]
-        if dates:
-            ranges.append((min(dates), max(dates)))
-    ranges.sort()
-    for (lo1, hi1), (lo2, hi2) in zip(ranges, ranges[1:]):
-        assert hi1 <= lo2  # a date shared by two files can only sit at their boundary
+    files = {}
+    for r in rewritten.select("fl_date", F.input_file_name().alias("file")).distinct().collect():
+        files.setdefault(r.fl_date, set()).add(r.file)
+    assert len(set.union(*files.values())) > 3
+    assert all(len(x) == 1 for x in files.values())
+
+
+def test_distinct_flights_of_the_largest_tables_within_error(spark):
+    tables = f"{TEST_DATA_DIR}/sf0.1"
+    complete = "op_carrier IS NOT NULL AND op_carrier_fl_num IS NOT NULL AND dest IS NOT NULL"
+    exact = read_table(spark, tables, "flight_rows").groupBy("fl_date", "origin").agg(
+        F.count_distinct(F.when(F.expr(complete), F.struct("op_carrier", "op_carrier_fl_num", "dest"))).alias("n")
+    )
+    exact = {(r.fl_date, r.origin): r.n for r in exact.collect()}
+    estimates = {(r.fl_date, r.origin): r.distinct_flights for r in analytics.approx_distinct_flights_per_origin_day(spark, tables).collect()}
+    assert estimates.keys() == exact.keys()
+    assert [k for k in exact if not within(estimates[k], exact[k])] == []

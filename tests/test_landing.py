@@ -63,6 +63,20 @@ def test_single_weather_batch_raises_before_any_write(spark):
     assert [r.OBS_DATE for r in spark.read.parquet(f"{root}/files").collect()] == ["2026-03-01"]
 
 
+def test_flights_land_whole_after_a_stopped_write(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    report = {r["_source_file"]: r.batch_passed for r in jobs.validate_flight_batch(spark, ODD).select("_source_file", "batch_passed").distinct().collect()}
+    sizes = dict(read_table(spark, ODD, "flight_rows").groupBy("_source_file").count().collect())
+    expected = sum(n for file, n in sizes.items() if report[file])
+    # The batches' rows are written, but not yet that they have landed.
+    with monkeypatch.context() as patched:
+        patched.setattr(landing, "note_landed", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            jobs.land_validated_flights(spark, ODD, root)
+    for _ in range(2):
+        assert jobs.land_validated_flights(spark, ODD, root).count() == expected
+
+
 def test_share_is_rounded_on_its_exact_value(spark):
     df = spark.createDataFrame([(23, 80), (1, 3), (0, 0)], "part long, whole long")
     assert [r[0] for r in df.select(rounded_share(F.col("part"), F.col("whole"), 1)).collect()] == [28.8, 33.3, None]
