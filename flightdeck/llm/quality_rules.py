@@ -27,11 +27,10 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 #: Short texts repeat less and carry the format's own bytes, so both limits rise with length.
 WHOLE_BANDS = [(0, 0.0, 2.6), (256, 0.95, 2.8), (1024, 1.35, 3.2), (4096, 1.4, 3.6), (16384, 1.45, 4.0), (65536, 1.45, 4.5)]
 
-CHUNK_BYTES = 4096
-CHUNK_BAND = (1.35, 3.6)
-#: What is left after the last full chunk is judged with so many bytes at least, the end of that chunk among them.
-TAIL_BYTES = 1024
-#: A text is rejected if chunks outside their band hold more than this share of its bytes.
+#: Chunks of so many bytes, and the band for them. Long chunks show repetition, short ones find
+#: encoded data in a text of any length.
+CHUNK_BANDS = {4096: (1.35, 3.6), 512: (1.25, 3.6)}
+#: A text is rejected if chunks of one size outside their band hold more than this share of its bytes.
 BAD_CHUNKS = 0.2
 
 LEVEL = 3
@@ -106,16 +105,18 @@ def ratio(zstd: zstandard.ZstdCompressor, text: bytes) -> float:
 
 
 def bad_chunks(zstd: zstandard.ZstdCompressor, text: bytes) -> float:
-    """The share of bytes in chunks whose ratio is outside the band; 0 for a text below one chunk."""
-    full = len(text) // CHUNK_BYTES * CHUNK_BYTES
-    if not full:
-        return 0.0
-    bad = sum(CHUNK_BYTES for i in range(0, full, CHUNK_BYTES) if outside(zstd, text[i : i + CHUNK_BYTES], *CHUNK_BAND))
-    if rest := len(text) - full:
-        tail = text[-max(rest, TAIL_BYTES) :]
-        _, low, high = next(x for x in reversed(WHOLE_BANDS) if x[0] <= len(tail))
-        bad += rest * outside(zstd, tail, low, high)
-    return bad / len(text)
+    """The share of bytes in chunks whose ratio is outside their band, for the chunk size where it is greatest.
+
+    What is left after the last full chunk is judged by the last bytes of the text, as many as a
+    chunk has. A text below the smallest chunk has none.
+    """
+    worst = 0
+    for size, band in CHUNK_BANDS.items():
+        if len(text) >= size:
+            bad = sum(size for i in range(0, len(text) - size + 1, size) if outside(zstd, text[i : i + size], *band))
+            rest = len(text) % size
+            worst = max(worst, bad + (rest if rest and outside(zstd, text[-size:], *band) else 0))
+    return worst / max(1, len(text))
 
 
 def outside(zstd: zstandard.ZstdCompressor, text: bytes, low: float, high: float) -> bool:

@@ -69,7 +69,7 @@ def test_junk_after_the_last_full_chunk_is_found(spark):
     prose = " ".join("".join(pick.choices(syllables, k=pick.randint(1, 4))) for _ in range(3000))
     # Made up for the test: random bytes, encoded as in a mail attachment.
     junk = base64.b64encode(pick.randbytes(4000)).decode()
-    sizes = [(4096, 3800), (8192, 4000), (4096, 1500), (4096, 3000)]
+    sizes = [(4096, 3800), (8192, 4000), (4096, 1500), (4096, 3000), (500, 500), (1000, 3000), (1000, 1000), (2100, 2100)]
     rows = [(prose[:a] + " " + junk[:b], False) for a, b in sizes] + [(prose[: a + b], True) for a, b in [*sizes, (4096, 1), (4096, 0)]]
     judged = judge_quality(spark.createDataFrame(rows, "text string, sound boolean")).collect()
     assert [r.kept for r in judged] == [r.row.sound for r in judged]
