@@ -13,14 +13,17 @@ import math
 from functools import reduce
 from operator import add
 
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .graphs import stored
 
-#: Features: how often each of these characters stands in a text. Common ones come first, since
-#: counting a letter takes it out of the text that is searched for the next ones.
-LETTERS = "etanisrodlhucmpgfbvywkzqxjéäüáíóößñúèàçêôù"
+#: Words and their last letters are counted in so many buckets.
+FEATURES = 1 << 14
+ENDING = 2
 #: The classifier learns from all texts of a domain or, if there are more, from about so many.
 FIT_ROWS = 5000
 MAX_STEPS = 50
@@ -30,53 +33,49 @@ TOLERANCE = 1e-4
 TARGETS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 
 
-def with_letters(rows: DataFrame) -> DataFrame:
-    """Replace the column text by letters, an array with the number of each of LETTERS in it."""
-    rows = rows.withColumn("text", F.lower(F.coalesce("text", F.lit(""))))
-    whole = F.struct(F.col("text").alias("rest"), F.array().cast("array<int>").alias("sizes"))
+def with_features(rows: DataFrame) -> DataFrame:
+    """Replace the column text by tokens, the number of its words, and features, hashed counts of words and endings.
 
-    def take_out(found: Column, letter: Column) -> Column:
-        return F.struct(F.replace(found["rest"], letter).alias("rest"), F.array_append(found["sizes"], F.octet_length(found["rest"])).alias("sizes"))
-
-    def sizes(found: Column) -> Column:
-        return F.array_append(found["sizes"], F.octet_length(found["rest"]))
-
-    rows = rows.withColumn("sizes", F.aggregate(F.array(*map(F.lit, LETTERS)), whole, take_out, sizes)).drop("text")
-    counts = [((F.col("sizes")[i] - F.col("sizes")[i + 1]) / len(c.encode())).cast("int") for i, c in enumerate(LETTERS)]
-    return rows.withColumn("letters", F.array(*counts)).drop("sizes")
+    Endings tell languages apart where few labelled texts share words with those to be judged.
+    """
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[ \t\n\x0B\f\r]+"), "")
+    rows = rows.withColumn("words", words).withColumn("tokens", F.size("words")).drop("text")
+    rows = rows.withColumn("words", F.concat("words", F.transform("words", lambda x: F.right(x, F.lit(ENDING)))))
+    return HashingTF(numFeatures=FEATURES, inputCol="words", outputCol="features").transform(rows).drop("words")
 
 
-def fit_domains(labelled: DataFrame, domains: list[str]) -> dict[str, list[int]]:
-    """How often each letter stands in the texts of each domain, the classifier's only parameters.
+def fit_domains(labelled: DataFrame, domains: list[str]) -> tuple[NaiveBayesModel | None, list[str]]:
+    """Learn how often each feature stands in the texts of each domain; also return the domains that have texts.
 
     labelled has the columns domain and text; other domains and null ones are left out. Of a
-    domain with over FIT_ROWS texts, the hash of a text decides whether it counts. One row for
-    each domain comes back.
+    domain with over FIT_ROWS texts, the hash of a text decides whether it counts.
     """
     labelled = labelled.where(F.col("domain").isin(domains)).select("domain", "text")
-    share = F.lit(1.0)
-    for r in labelled.groupBy("domain").agg(F.count("*").alias("n")).collect():
-        share = F.when(F.col("domain") == r["domain"], min(1.0, FIT_ROWS / r["n"])).otherwise(share)
-    counted = with_letters(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000))
-    sums = counted.groupBy("domain").agg(*[F.sum(F.col("letters")[i]).alias(f"n{i}") for i in range(len(LETTERS))]).collect()
-    found = {r["domain"]: [r[f"n{i}"] + 1 for i in range(len(LETTERS))] for r in sums}
-    return {d: found.get(d, [1] * len(LETTERS)) for d in domains}
-
-
-def with_posterior(rows: DataFrame, fitted: dict[str, list[int]]) -> DataFrame:
-    """Replace letters by posterior (array<double>, in the order of fitted); even without letters.
-
-    Every letter testifies, so a few words leave a text between domains and a sentence or two settle it.
+    share, sizes = F.lit(1.0), {r["domain"]: r["n"] for r in labelled.groupBy("domain").agg(F.count("*").alias("n")).collect()}
+    for domain, n in sizes.items():
+        share = F.when(F.col("domain") == domain, min(1.0, FIT_ROWS / n)).otherwise(share)
+    known = [d for d in domains if d in sizes]
+    if not known:
+        return None, known
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    label = F.array_position(F.array(*map(F.lit, known)), F.col("domain")).cast("double") - 1
+    return NaiveBayes().fit(with_features(sample).select(label.alias("label"), "features")), known
+
+
+def with_posterior(rows: DataFrame, model: NaiveBayesModel | None, known: list[str], domains: list[str]) -> DataFrame:
+    """Replace features by posterior (array<double>, in the order of domains); even without words.
+
+    All domains count as equally likely beforehand. Every word testifies, so a few words leave a
+    text between domains and a sentence or two settle it. Without any labelled text it is even.
     """
-
-    def logit(counts: list[int]) -> Column:
-        shares = [math.log(n / sum(counts)) for n in counts]
-        return reduce(add, [F.col("letters")[i] * F.lit(x) for i, x in enumerate(shares)])
-
-    rows = rows.withColumn("logits", F.array(*map(logit, fitted.values())))
-    rows = rows.withColumn("powers", F.transform("logits", lambda x: F.exp(x - F.array_max("logits"))))
-    total = F.aggregate("powers", F.lit(0.0), lambda a, b: a + b)
-    return rows.withColumn("posterior", F.transform("powers", lambda x: x / total)).drop("letters", "logits", "powers")
+    even = F.array(*[F.lit(1 / len(domains))] * len(domains))
+    if model is None:
+        return rows.withColumn("posterior", even).drop("features")
+    found = model.setPredictionCol("").setRawPredictionCol("").transform(rows).withColumn("found", vector_to_array("probability"))
+    odds = F.array(*[F.col("found")[known.index(d)] / math.exp(model.pi[known.index(d)]) if d in known else F.lit(0.0) for d in domains])
+    total = F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)
+    posterior = F.when(F.col("tokens") > 0, F.transform("odds", lambda x: x / total)).otherwise(even)
+    return found.withColumn("odds", odds).withColumn("posterior", posterior).drop("features", "probability", "found", "odds")
 
 
 def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], text_col: str = "text", keep: list[str] | None = None, least: float = 0.0) -> DataFrame:
@@ -89,10 +88,8 @@ def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
     Documents without words keep the rate that their posterior gives them. Labels are needed
     only in labelled (domain, text).
     """
-    fitted = fit_domains(labelled, list(targets))
-    words = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^ \t\n\x0B\f\r]+"))
-    rows = docs.select(F.struct(*(keep or docs.columns)).alias("row"), words.alias("tokens"), F.col(text_col).alias("text"))
-    members = stored(with_posterior(with_letters(rows), fitted), "membership")
+    rows = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.col(text_col).alias("text"))
+    members = stored(with_posterior(with_features(rows), *fit_domains(labelled, list(targets)), list(targets)), "membership")
     return members.withColumn("rate", fit_rates(members, list(targets.values()), least))
 
 

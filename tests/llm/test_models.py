@@ -1,6 +1,7 @@
 """Language model, toxicity and mixing: exact counts where they exist, held-out accuracy elsewhere."""
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightdeck.llm.lm_scoring import Model, score_texts, text_scores
-from flightdeck.llm.mixing import TARGETS, mix_to_targets
+from flightdeck.llm.mixing import TARGETS, fit_rates, mix_to_targets
 from flightdeck.llm.toxicity import fit_toxicity, score_toxicity, toxicity_scores
 from tests.conftest import ODD, SF, TEST_DATA_DIR
 
@@ -124,3 +125,43 @@ def test_mix_of_natural_sentences_meets_targets_by_true_language(spark, least):
     mixed = mix_to_targets(docs, labelled, TARGETS, least=least)
     words = {r.lang: r.n for r in mixed.groupBy("row.lang").agg(F.sum(F.col("tokens") * F.col("rate")).alias("n")).collect()}
     assert {d: n / sum(words.values()) for d, n in words.items()} == pytest.approx(TARGETS, abs=0.02)
+
+
+SUBJECTS = {
+    "en": "the river boat crossed under a bridge while people watched from their windows and waited for dinner".split(),
+    "ru": "река лодка прошла под мостом пока люди смотрели из окон своих домов и ждали ужина вечером".split(),
+    "cooking": "stir the onion butter flour salt pan oven dough simmer garlic until the sauce is thick and brown".split(),
+    "sailing": "hoist the sail rope mast keel wind harbour anchor tide reef until the boat is steady and fast".split(),
+}
+
+
+@pytest.mark.parametrize("domains", [("en", "ru"), ("cooking", "sailing")])
+def test_mix_of_scripts_and_of_subjects_meets_targets_by_true_label(spark, domains):
+    pick = random.Random(6)
+    text = lambda d: " ".join(pick.choices(SUBJECTS[d], k=40))
+    labelled = spark.createDataFrame([(d, text(d)) for d in domains for _ in range(20)], "domain string, text string")
+    docs = spark.createDataFrame([(d, text(d)) for d, n in zip(domains, (60, 20)) for _ in range(n)], "label string, text string")
+    mixed = mix_to_targets(docs, labelled, dict.fromkeys(domains, 0.5))
+    words = {r.label: r.n for r in mixed.groupBy("row.label").agg(F.sum(F.col("tokens") * F.col("rate")).alias("n")).collect()}
+    assert words[domains[0]] / sum(words.values()) == pytest.approx(0.5, abs=0.01)
+
+
+def test_rates_reach_what_a_plain_solver_reaches(spark):
+    draw = np.random.default_rng(3)
+    posterior, tokens = draw.dirichlet([0.6, 0.4, 0.3], 200), draw.integers(1, 300, 200)
+    weights = np.array([0.2, 0.3, 0.5])
+    members = spark.createDataFrame([(int(n), [float(x) for x in p]) for n, p in zip(tokens, posterior)], "tokens int, posterior array<double>")
+    rates = np.array([r.rate for r in members.withColumn("rate", fit_rates(members, list(weights))).collect()])
+    shares = lambda x: (tokens * x) @ posterior / tokens.sum()
+    plain = np.ones(200)
+    for _ in range(20000):  # projected gradient on the same squared misses, one rate for each text
+        misses = (shares(plain) - weights) / shares(np.ones(200))
+        plain = np.maximum(0, plain - 0.5 * posterior @ misses)
+    assert rates.min() >= 0
+    assert np.abs(shares(rates) - weights).sum() <= np.abs(shares(plain) - weights).sum() + 1e-3
+
+
+def test_mix_without_labelled_texts_is_even(spark):
+    docs = spark.createDataFrame([("a b",), (None,)], "text string")
+    mixed = mix_to_targets(docs, docs.selectExpr("'other' as domain", "text"), {"x": 0.5, "y": 0.5}).collect()
+    assert [(r.posterior, r.rate) for r in mixed] == [([0.5, 0.5], 1.0)] * 2
