@@ -44,7 +44,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Words are split at ASCII white space after lower-casing A-Z. A text of one to four words is
     one shingle. A text without words, or null, has none and is linked with nothing, not even
     its like. Rows with equal ids count as one document each but share the smallest component;
-    a null id takes part like any other row and its component is that of its set, or null.
+    a null id has the component of the rows with the same set. A set found only under null ids is
+    linked with nothing, and its component is null.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     sets = stored(sift(rows), "shingles")
