@@ -197,6 +197,10 @@ def codec(definition: str) -> Callable[[pa.Array], dict[str, pa.Array]]:
     return run
 
 
+#: Texts of so many bytes are encoded at once; ids and decoded texts take several times their size.
+SLICE_BYTES = 512 << 10
+
+
 def encode_and_decode(docs: DataFrame, tokenizer_file: str | None = None, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Encode every whole text and decode the ids again.
 
@@ -206,7 +210,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str | None = None, text_c
     vocabulary in the folder TOKENIZER_DIR is used.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer_file))
-    return per_text(docs, text_col, lambda: codec(definition.value), "ids array<int>, decoded string", keep)
+    return per_text(docs, text_col, lambda: codec(definition.value), "ids array<int>, decoded string", keep, SLICE_BYTES)
 
 
 def read_definition(tokenizer_file: str | None) -> str:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .blocks import ask, distinct, find, in_blocks, with_answers
+from .texts import give_back_memory
 from .words import Words, pieces, split_words, window_hashes, windows_in_texts, word_hashes
 
 WINDOW = 13
@@ -87,11 +88,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         found[found] = known[1]["id"][where[found]] < ids[text[found]]
         return factored(table, words, at[found], text[found], known[1][where[found]], window)
 
+    def cut_and_clear(table: pa.Table, known: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+        out = cut(table, known)
+        give_back_memory()
+        return out
+
     flag = np.dtype("u1")
     shared = ask(blocks, anchors, in_several, ranges, flag)
     first = ask(blocks, places, earliest, ranges, PLACE, known=(shared, flag))
     others = f", others {rows.schema['others'].dataType.simpleString()}" if rest else ""
-    out = with_answers(blocks, first, PLACE, cut, f"id long, kept string, n_words long, n_removed long, factors array<struct<word: int, length: int, from_id: long, from_word: int>>{others}")
+    out = with_answers(blocks, first, PLACE, cut_and_clear, f"id long, kept string, n_words long, n_removed long, factors array<struct<word: int, length: int, from_id: long, from_word: int>>{others}")
     return out.withColumnRenamed("id", id_col)
 
 
