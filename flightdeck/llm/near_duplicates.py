@@ -10,7 +10,7 @@ least 0.75. The join is exact, up to equal 64-bit hashes of different shingles:
    clusters outside which no set has a partner.
 3. Within a cluster, inverted lists give each set's partners: short lists are merged and
    counted, the longest are only probed for sets that could still reach the needed overlap.
-   Sets already known to be connected are not compared again.
+   Every link is found in one task, so links can be counted as well as followed.
 """
 
 from __future__ import annotations
@@ -39,27 +39,37 @@ COUNT = np.dtype("<u4")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Return id, n_shingles and component_id, the smallest id reachable over links.
+    """Return id, n_shingles, component_id (the smallest id reachable over links) and n_links.
+
+    n_links is the number of other rows that a row is linked with, its exact copies among them.
 
     Words are split at ASCII white space after lower-casing A-Z. A text of one to four words is
     one shingle. A text without words, or null, has none and is linked with nothing, not even
     its like. Rows with equal ids count as one document each but share the smallest component;
     a null id has the component of the rows with the same set. A set found only under null ids is
-    linked with nothing, and its component is null.
+    linked with its like alone, and its component is null.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     sets = stored(sift(rows), "shingles")
 
-    classes = sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("class_id"))
-    chosen = sets.where("tokens is not null and id is not null").groupBy("digest").agg(F.min(F.struct("id", "tokens")).alias("first")).select("first.*")
-    chosen = stored(chosen, "classes")
+    classes = sets.where("n > 0").groupBy("digest").agg(F.min("id").alias("class_id"), F.count("*").alias("copies"))
+    chosen = sets.where("tokens is not null").groupBy("digest").agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "tokens"))).alias("first"), F.count("*").alias("copies"))
+    chosen = stored(chosen.where("first is not null").select("first.*", "copies"), "classes")
     ties = rare_ties(chosen)
     clusters = components(ties).withColumnRenamed("node", "id").withColumnRenamed("component", "cluster")
-    linked = components(join_clusters(chosen.join(clusters, "id")))
+    found = stored(join_clusters(chosen.join(clusters, "id")), "links")
+    linked = components(found.select("a", "b"))
+    links = found.groupBy(F.col("a").alias("class_id")).agg(F.sum("links").alias("links"))
 
-    groups = classes.join(linked, F.col("class_id") == F.col("node"), "left").select("digest", F.coalesce("component", "class_id").alias("component_id"))
+    groups = classes.join(linked, F.col("class_id") == F.col("node"), "left").join(links, "class_id", "left")
+    groups = groups.select("digest", F.coalesce("component", "class_id").alias("component_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     out = sets.select("id", "n", "digest").join(groups, "digest", "left")
-    return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    return out.select(
+        F.col("id").alias(id_col),
+        F.col("n").alias("n_shingles"),
+        F.coalesce("component_id", "id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
 
 
 def needed(n: np.ndarray | int) -> np.ndarray | int:
@@ -149,31 +159,38 @@ def rare_ties(chosen: DataFrame) -> DataFrame:
 
 
 def join_clusters(members: DataFrame) -> DataFrame:
-    """Edges (a, b) that connect the linked sets of each cluster (id, tokens, cluster).
+    """Link the sets of each cluster (id, tokens, copies, cluster).
 
-    A cluster that outgrows CLUSTER_BYTES is dealt into parts, and each pair of parts is joined.
+    Returns rows (a, b, links): b is a set that a is connected with, or a itself, and links counts
+    the copies of a's partners. A set's links are the sum over its rows. A cluster that outgrows
+    CLUSTER_BYTES is dealt into parts, and each pair of parts is joined.
     """
-    parts = members.groupBy("cluster").agg(F.ceil(F.sum(F.octet_length("tokens")) / CLUSTER_BYTES).cast("int").alias("parts"))
-    dealt = members.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+    sizes = members.groupBy("cluster").agg(F.ceil(F.sum(F.octet_length("tokens")) / CLUSTER_BYTES).cast("int").alias("parts"))
+    dealt = members.join(sizes, "cluster").withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: x != F.col("part")))
     pairs = dealt.withColumn("other", F.explode(others))
+    # A part meets several others; its own sets are compared with each other beside the next part.
+    inner = F.col("other") == (F.col("part") + 1) % F.col("parts")
     # One struct as the key: with cluster as a column of its own, Spark would leave all its parts in one task.
-    pairs = pairs.select(F.struct("cluster", F.least("part", "other"), F.greatest("part", "other")).alias("pair"), "id", "tokens")
+    pairs = pairs.select(F.struct("cluster", F.least("part", "other"), F.greatest("part", "other")).alias("pair"), "id", "tokens", "copies", "part", inner.alias("inner"))
 
     def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
         ids = table["id"].to_numpy()
-        order = np.argsort(ids)
-        packed = table["tokens"].take(order).to_pylist()
-        root = connect([np.frombuffer(x, np.uint64) for x in packed])
-        tied = np.flatnonzero(root != np.arange(len(ids)))
-        return pa.table({"a": ids[order][tied], "b": ids[order][root[tied]]})
+        sets = [np.frombuffer(x, np.uint64) for x in table["tokens"].to_pylist()]
+        root, links = link(sets, table["copies"].to_numpy(), table["part"].to_numpy(), table["inner"].to_numpy())
+        return pa.table({"a": ids, "b": ids[root], "links": links})
+
+    return pairs.groupBy("pair").applyInArrow(run, "a long, b long, links long")
 
-    return pairs.groupBy("pair").applyInArrow(run, "a long, b long")
 
+def link(sets: list[np.ndarray], copies: np.ndarray, part: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, the first one it is connected with over links, and the copies of its partners.
 
-def connect(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set, the first one it is connected with over links."""
-    by_size = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+    Sets of one part are compared with each other only where inner holds.
+    """
+    by_size = np.array(sorted(range(len(sets)), key=lambda i: len(sets[i])))
+    copies, part, inner = copies[by_size], part[by_size], inner[by_size]
     sizes = np.array([len(sets[i]) for i in by_size])
     _, lists = np.unique(np.concatenate([sets[i] for i in by_size]), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -182,7 +199,7 @@ def connect(sets: list[np.ndarray]) -> np.ndarray:
     begins = np.concatenate([[0], np.cumsum(np.bincount(lists))])
     members = np.split(lists, np.cumsum(sizes)[:-1])
     root = np.arange(len(sets))
-    smallest = np.array(by_size)
+    links = np.zeros(len(sets), np.int64)
 
     for x in range(1, len(sets)):
         need = needed(int(sizes[x]))
@@ -190,11 +207,8 @@ def connect(sets: list[np.ndarray]) -> np.ndarray:
         earlier = sorted((p[: np.searchsorted(p, x)] for p in earlier), key=len)
         long = min(need - 1, int(need / (0.05 * np.log2(len(earlier[-1]) + 2) + 1)))
         short, long = earlier[: len(earlier) - long], earlier[len(earlier) - long :]
-        near = np.concatenate(short)
-        if not len(near):
-            continue
-        near, overlap = np.unique(near, return_counts=True)
-        some = (overlap >= need - len(long)) & (root[near] != root[x])
+        near, overlap = merge(np.concatenate(short), x)
+        some = (overlap >= need - len(long)) & (inner[x] | (part[near] != part[x]))
         near, overlap = near[some], overlap[some]
         for left, postings_of in zip(range(len(long), 0, -1), long):
             if not len(near):
@@ -205,13 +219,25 @@ def connect(sets: list[np.ndarray]) -> np.ndarray:
             near, overlap = near[some], overlap[some]
         linked = near[100 * overlap >= PERCENT * (sizes[x] + sizes[near] - overlap)]
         if len(linked):
+            links[x] += copies[linked].sum()
+            links[linked] += copies[x]
             joined = np.unique(np.append(root[linked], root[x]))
-            root[np.isin(root, joined)] = joined[0]
-    out = np.empty(len(sets), np.int64)
+            if len(joined) > 1:
+                root[np.isin(root[: x + 1], joined).nonzero()[0]] = joined[0]
+    out, counted = np.empty(len(sets), np.int64), np.empty(len(sets), np.int64)
     first = np.full(len(sets), len(sets))
-    np.minimum.at(first, root, smallest)
-    out[smallest] = first[root]
-    return out
+    np.minimum.at(first, root, by_size)
+    out[by_size], counted[by_size] = first[root], links
+    return out, counted
+
+
+def merge(postings: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct numbers (below n) in joined lists, in order, and how many lists hold each."""
+    if 8 * len(postings) < n:
+        return np.unique(postings, return_counts=True)
+    counts = np.bincount(postings, minlength=n)
+    found = np.flatnonzero(counts)
+    return found, counts[found]
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

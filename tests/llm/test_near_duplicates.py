@@ -8,7 +8,7 @@ from tests.conftest import ODD, SF
 
 
 def brute_force(rows):
-    """Set size and smallest reachable id of each row, from all pairs."""
+    """Set size, smallest reachable id and number of links of each row, from all pairs."""
     sets = []
     for _, text in rows:
         lower = re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
@@ -22,7 +22,7 @@ def brute_force(rows):
             x = root[x]
         return x
 
-    lists = {}
+    lists, links = {}, [0] * len(rows)
     for i, s in enumerate(sets):
         shared = {}
         for shingle in s:
@@ -32,10 +32,12 @@ def brute_force(rows):
         for j, n in shared.items():
             if 100 * n >= 75 * (len(s) + len(sets[j]) - n):
                 root[find(i)] = find(j)
+                links[i] += 1
+                links[j] += 1
     least = {}
     for i, (doc_id, _) in enumerate(rows):
         least[find(i)] = min(least.get(find(i), doc_id), doc_id)
-    return sorted((doc_id, len(sets[i]), least[find(i)]) for i, (doc_id, _) in enumerate(rows))
+    return sorted((doc_id, len(sets[i]), least[find(i)], links[i]) for i, (doc_id, _) in enumerate(rows))
 
 
 def copies_with_edits():
@@ -66,7 +68,7 @@ def test_groups_equal_brute_force(spark, monkeypatch, small):
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b"), (4, "a b"), (4, "a b"), (9, None)], "doc_id long, text string")
     got = nd.near_duplicates(docs.selectExpr("*", "1 as n", "2 as digest")).collect()
-    assert sorted(map(str, (tuple(r) for r in got))) == ["(4, 1, 4)", "(4, 1, 4)", "(9, 0, 9)", "(None, 1, 4)"]
+    assert sorted(map(str, (tuple(r) for r in got))) == ["(4, 1, 4, 2)", "(4, 1, 4, 2)", "(9, 0, 9, 0)", "(None, 1, 4, 2)"]
     assert nd.near_duplicates(docs.limit(0)).collect() == []
 
 
