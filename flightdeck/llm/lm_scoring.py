@@ -1,10 +1,12 @@
 """Log probabilities of texts under a log-bilinear neural language model.
 
-The model predicts a word from the vectors of the few words before it. It knows the most frequent
-words one by one and all others as one class; within that class a word has the probability that
-its count gives it. Each task trains the model with noise-contrastive estimation on all texts it
-reads, and the averages of the tasks' parameters are the model. Word counts cover the whole
-corpus; they are exchanged in packed blocks, so each block of texts learns the counts of its words.
+The model predicts a word in two steps: its class from the vectors of the classes of the few words
+before it, then the word within its class by its count. The most frequent words are classes of
+their own. All other words that training saw more than once are put into classes by the texts they
+stand in, so words of one language or subject come together. The words, their counts and classes
+cover the whole corpus and grow with it; they are exchanged in packed blocks and never pass through
+one place. Each task trains the model with noise-contrastive estimation on all texts it reads, and
+the averages of the tasks' parameters are the model.
 """
 
 from __future__ import annotations
@@ -20,18 +22,23 @@ from pyspark.sql import functions as F
 from .blocks import ask, find, in_blocks, with_answers
 from .graphs import stored
 from .texts import cuts
-from .words import Words, split_words, word_hashes
+from .words import Words, mix, split_words, word_hashes
 
-#: Words that the model knows one by one; two more classes are all other words, and the end.
+#: Words that are classes of their own.
 VOCABULARY = 254
+#: Other words are put into 2 ** SIDES classes. Two more are words seen once or never, and the end.
+SIDES = 6
+KINDS = 1 << SIDES
 CONTEXT = 4
 SIZE = 16
 BATCH = 4096
 NOISE = 64
 RATE = 0.1
 
-#: A word's count in the training texts; lead marks one block among all that hold the word.
-COUNT = np.dtype([("count", "<i8"), ("lead", "u1")])
+#: A word's count in a block's training texts, and on which sides of the average these texts lie.
+PART = np.dtype([("count", "<i4"), ("sides", "i1", (SIDES,))])
+#: Its count in all of them, and its class; lead marks one block among all that hold the word.
+COUNT = np.dtype([("count", "<i8"), ("lead", "u1"), ("kind", "u1")])
 
 
 @dataclass
@@ -106,18 +113,41 @@ def sums(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def sequences(words: Words, hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Class of every word and end, the classes before each, and where the ends stand."""
-    at, known = find(vocabulary, hashes)
-    other, end = len(vocabulary), len(vocabulary) + 1
-    ends = words.first[1:] + np.arange(len(words.first) - 1)
-    classes = np.insert(np.where(known, at, other).astype(np.uint16), words.first[1:], end)
-    place = np.arange(len(classes)) - np.repeat(np.concatenate([[0], ends[:-1] + 1]), words.counts + 1)
+def sides_of_texts(keys: np.ndarray, which: np.ndarray, words: Words, learn: np.ndarray) -> np.ndarray:
+    """For each distinct word, the mean place of the training texts around it, each side from -127 to 127.
+
+    Every word votes for one end of each side, by its hash. A text's place is the mean vote of its
+    words less that of all training texts, so texts that share frequent words lie close together.
+    """
+    votes = (mix(keys)[:, None] >> np.arange(SIDES, dtype=np.uint64) & np.uint64(1)).astype(np.int8) * 2 - 1
+    times = np.maximum(np.bincount(which, learn, len(keys)), 1)
+    out = np.empty((len(keys), SIDES), np.int8)
+    for side in range(SIDES):
+        vote = votes[which, side]
+        sums_to = np.concatenate([[0], np.cumsum(vote, dtype=np.int64)])
+        text = (sums_to[words.first[1:]] - sums_to[words.first[:-1]]) / np.maximum(words.counts, 1)
+        average = vote @ learn / max(learn.sum(), 1)
+        place = np.bincount(which, np.repeat(text - average, words.counts) * learn, len(keys)) / times
+        out[:, side] = np.rint(np.clip(place * 254, -127, 127))
+    return out
+
+
+def contexts(classes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
+    """The classes before each class of several texts; before its start, a text has ends."""
+    place = np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     before = np.full((CONTEXT, len(classes)), end, np.uint16)
     for j in range(CONTEXT):
         before[j, j + 1 :] = np.where(place[j + 1 :] > j, classes[: -(j + 1)], end)
-    before = before.T
-    return classes, before, ends
+    return before.T
+
+
+def read_classes(packed: pa.Array, end: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of packed texts: first row, last row, classes, classes before each, and texts' sizes."""
+    for a, b in cuts(packed):
+        texts = packed.slice(a, b - a).to_pylist()
+        classes = np.frombuffer(b"".join(texts), np.uint16)
+        sizes = np.array([len(x) // 2 for x in texts])
+        yield a, b, classes, contexts(classes, sizes, end), sizes
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -135,91 +165,130 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def publish(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(table["text"], lower=True)
         keys, which = np.unique(word_hashes(words), return_inverse=True)
-        learn = table["learn"].to_numpy()[words.text_of()]
-        return keys, np.bincount(which, learn, len(keys)).astype(np.int64)
-
-    def total(counts: np.ndarray, starts: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        out = np.zeros(len(counts), COUNT)
-        if len(counts):
-            out["count"] = np.add.reduceat(counts, starts)[number]
+        learn = table["learn"].to_numpy()[words.text_of()].astype(np.float32)
+        out = np.empty(len(keys), PART)
+        out["count"] = np.bincount(which, learn, len(keys))
+        out["sides"] = sides_of_texts(keys, which, words, learn)
+        return keys, out
+
+    def total(parts: np.ndarray, starts: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        out = np.zeros(len(parts), COUNT)
+        if len(parts):
+            count = parts["count"].astype(np.int64)
+            out["count"] = np.add.reduceat(count, starts)[number]
             out["lead"][starts] = 1
-        return out, np.ones(len(counts), bool)
+            for side in range(SIDES):
+                out["kind"] += (np.add.reduceat(count * parts["sides"][:, side], starts) > 0)[number].astype(np.uint8) << side
+        return out, np.ones(len(parts), bool)
 
-    counts = stored(ask(blocks, publish, total, ranges, np.dtype("<i8")), "counts")
-    n_words, n_distinct, frequent = summary(counts)
+    counts = stored(ask(blocks, publish, total, ranges, PART), "counts")
+    n_distinct, frequent, kinds = summary(counts)
     n_texts = rows.where("learn").count()
-    order = np.argsort(frequent["word"])
-    vocabulary, often = frequent["word"][order], frequent["count"][order]
-    rest = n_words - int(often.sum())
-    shares = np.append(often, [rest, n_texts]) + 1.0
-    model = fit(rows.where("learn"), Model.new(vocabulary, shares / shares.sum()), shares / shares.sum())
-    tokens, distinct = n_words + n_texts, n_distinct + (n_texts > 0)
-    others = rest + (n_distinct - len(vocabulary)) + 1
-
-    def use(table: pa.Table, known: tuple[np.ndarray, np.ndarray]) -> pa.Table:
-        found: dict[str, list[np.ndarray]] = {"n_known": [], "base_score": [], "score": [], "n_tokens": []}
+    vocabulary = frequent["word"]
+    rare, end = len(vocabulary) + KINDS, len(vocabulary) + KINDS + 1
+    tokens, distinct = int(frequent["count"].sum() + kinds.sum()) + n_texts, n_distinct + (n_texts > 0)
+
+    def classify(table: pa.Table, known: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+        found: dict[str, list] = {"n_tokens": [], "n_known": [], "base_score": [], "within": [], "classes": []}
         text = table["text"].combine_chunks()
         for a, b in cuts(text):
             words = split_words(text.slice(a, b - a), lower=True)
             hashes = word_hashes(words)
-            count = known[1]["count"][find(known[0], hashes)[0]] if len(hashes) else np.empty(0, np.int64)
-            classes, before, ends = sequences(words, hashes, model.words)
+            fact = known[1][find(known[0], hashes)[0]] if len(hashes) else np.empty(0, COUNT)
+            at, own = find(vocabulary, hashes)
+            count = fact["count"]
+            classes = np.where(own, at, np.where(count > 1, len(vocabulary) + fact["kind"].astype(np.int64), rare))
+            share = np.where(count > 1, count / np.maximum(kinds[fact["kind"]], 1), (count + 1) / (2 * kinds[KINDS] + 1))
+            within = np.insert(np.where(own, 0, np.log(share)), words.first[1:], 0)
+            classes = np.insert(classes, words.first[1:], end).astype(np.uint16)
             count = np.insert(count, words.first[1:], n_texts)
-            starts = np.concatenate([[0], ends[:-1] + 1])
-            logs = model.log_probabilities(before, classes)
-            logs += np.where(classes == len(model.words), np.log((count + 1) / others), 0)
-            found["n_tokens"].append(ends + 1 - starts)
+            stops = words.first[1:] + np.arange(1, b - a + 1)
+            starts = np.concatenate([[0], stops[:-1]])
+            found["n_tokens"].append(stops - starts)
             found["n_known"].append(np.add.reduceat((count > 0).astype(np.int64), starts))
             found["base_score"].append(np.add.reduceat(np.log10((count + 1) / (tokens + distinct + 1)), starts))
-            found["score"].append(np.add.reduceat(logs, starts) / np.log(10))
-        return pa.table({"id": table["id"]} | {k: np.concatenate(found[k]) for k in ("n_tokens", "n_known", "base_score", "score")})
+            found["within"].append(np.add.reduceat(within, starts))
+            found["classes"] += [classes[i:j].tobytes() for i, j in zip(starts, stops)]
+        classes = pa.array(found.pop("classes"), pa.binary())
+        return pa.table({"id": table["id"], "learn": table["learn"]} | {k: np.concatenate(v) for k, v in found.items()} | {"classes": classes})
 
     kind = rows.schema["id"].dataType.simpleString()
-    scored = with_answers(blocks, counts, COUNT, use, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    measures = "n_tokens long, n_known long, base_score double"
+    texts = stored(with_answers(blocks, counts, COUNT, classify, f"id {kind}, learn boolean, {measures}, within double, classes binary"), "classes")
+    shares = np.concatenate([frequent["count"], kinds, [n_texts]]) + 1.0
+    model = fit(texts.where("learn"), Model.new(vocabulary, shares / shares.sum()), shares / shares.sum())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, classes, before, sizes in read_classes(batch["classes"], end):
+                part = batch.slice(a, b - a)
+                logs = np.add.reduceat(model.log_probabilities(before, classes), np.cumsum(sizes) - sizes)
+                scores = pa.array((logs + part["within"].to_numpy()) / np.log(10))
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in ("id", "n_tokens", "n_known", "base_score")), scores], ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    scored = texts.mapInArrow(score, f"id {kind}, {measures}, score double")
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
-def summary(counts: DataFrame) -> tuple[int, int, dict[str, np.ndarray]]:
-    """Training words, distinct ones, and the VOCABULARY most frequent with their counts."""
+def summary(counts: DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
+    """Distinct training words; the VOCABULARY most frequent in order of their hashes; and the counts of other words.
+
+    These are added up by class, then for words seen once.
+    """
+    top_word = np.dtype([("word", "<u8"), ("count", "<i8"), ("kind", "<i8")])
+
+    def class_of(words: np.ndarray) -> np.ndarray:
+        return np.where(words["count"] > 1, words["kind"], KINDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, often, total, distinct = np.empty(0, np.uint64), np.empty(0, np.int64), 0, 0
+        top, totals, distinct = np.empty(0, top_word), np.zeros(KINDS + 1, np.int64), 0
         for batch in batches:
             for keys, facts in zip(batch["keys"], batch["facts"]):
                 facts = np.frombuffer(facts.as_py(), COUNT)
                 some = (facts["lead"] > 0) & (facts["count"] > 0)
-                keys, count = np.frombuffer(keys.as_py(), np.uint64)[some], facts["count"][some]
-                total, distinct = total + int(count.sum()), distinct + len(count)
-                words, often = np.concatenate([words, keys]), np.concatenate([often, count])
-                top = np.lexsort([words.view(np.int64), -often])[:VOCABULARY]
-                words, often = words[top], often[top]
+                words = np.empty(int(some.sum()), top_word)
+                words["word"], words["count"], words["kind"] = np.frombuffer(keys.as_py(), np.uint64)[some], facts["count"][some], facts["kind"][some]
+                np.add.at(totals, class_of(words), words["count"])
+                distinct += len(words)
+                top = np.concatenate([top, words])
+                top = top[np.lexsort([top["word"].view(np.int64), -top["count"]])[:VOCABULARY]]
+        none = [None] * (KINDS + 1)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([None, *words.view(np.int64).tolist()], pa.int64()), pa.array([total, *often.tolist()], pa.int64()), pa.array([distinct, *[0] * len(words)], pa.int64())],
-            ["word", "count", "n"],
+            [
+                pa.array([*none, *top["word"].view(np.int64).tolist()], pa.int64()),
+                pa.array([*totals.tolist(), *top["count"].tolist()], pa.int64()),
+                pa.array([*range(KINDS + 1), *top["kind"].tolist()], pa.int64()),
+                pa.array([distinct, *[0] * (KINDS + len(top))], pa.int64()),
+            ],
+            ["word", "count", "kind", "n"],
         )
 
-    found = counts.mapInArrow(run, "word long, count long, n long")
-    n = found.where("word is null").agg(F.sum("count"), F.sum("n")).first()
+    # Stored, as both results below need it.
+    found = stored(counts.mapInArrow(run, "word long, count long, kind long, n long"), "frequent_words")
+    kinds, distinct = np.zeros(KINDS + 1, np.int64), 0
+    for r in found.where("word is null").groupBy("kind").agg(F.sum("count").alias("total"), F.sum("n").alias("n")).collect():
+        kinds[r.kind] = r.total
+        distinct += r.n
     top = found.where("word is not null").orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()
-    return n[0] or 0, n[1] or 0, {"word": np.array([r["word"] for r in top], np.int64).view(np.uint64), "count": np.array([r["count"] for r in top], np.int64)}
+    frequent = np.array([(np.int64(r["word"]).view(np.uint64), r["count"], r["kind"]) for r in top], top_word)
+    np.subtract.at(kinds, class_of(frequent), frequent["count"])
+    return distinct, np.sort(frequent, order="word"), kinds
 
 
-def fit(rows: DataFrame, model: Model, shares: np.ndarray) -> Model:
+def fit(texts: DataFrame, model: Model, shares: np.ndarray) -> Model:
     """Train a copy of the model in each task on all its texts; average them by their tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draw, squares, tokens = np.random.default_rng(11), [np.zeros_like(x) for x in model.parameters()], 0
         for batch in batches:
-            for a, b in cuts(batch["text"]):
-                words = split_words(batch["text"].slice(a, b - a), lower=True)
-                classes, before, _ = sequences(words, word_hashes(words), model.words)
+            for _, _, classes, before, _ in read_classes(batch["classes"], len(shares) - 1):
                 model.train(before, classes, shares, draw, squares)
                 tokens += len(classes)
         if tokens:
             values = np.concatenate([x.ravel() for x in model.parameters()]).astype(float)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values * tokens), pa.array(np.full(len(values), tokens))], ["place", "value", "tokens"])
 
-    trained = rows.select("text").mapInArrow(run, "place long, value double, tokens long").groupBy("place").agg(F.sum("value") / F.sum("tokens")).collect()
+    trained = texts.select("classes").mapInArrow(run, "place long, value double, tokens long").groupBy("place").agg(F.sum("value") / F.sum("tokens")).collect()
     if trained:
         values = np.array([v for _, v in sorted((r[0], r[1]) for r in trained)])
         at = 0

@@ -50,6 +50,19 @@ def test_scores_of_odd_rows(spark):
     assert score_texts(docs, F.lit(False)).where("score < 0").count() == 3
 
 
+def test_words_outside_the_most_frequent_are_predicted_from_their_context(spark):
+    pick = random.Random(8)
+    subjects = {s: [f"{s}{i}" for i in range(400)] for s in ("sea", "kitchen")}
+    texts = [" ".join(pick.choices(words, k=80)) for words in subjects.values() for _ in range(300)]
+    texts += [" ".join(f"common{i}" for i in range(300))] * 200  # these fill the list of the most frequent words
+    sea, kitchen = (pick.sample(words, 40) for words in subjects.values())
+    one_by_one = " ".join(x for pair in zip(sea, kitchen) for x in pair)
+    rows = [(i, text, True) for i, text in enumerate(texts)] + [(-1, " ".join(sea + kitchen), False), (-2, one_by_one, False)]
+    score = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn")).where("doc_id < 0").collect()}
+    assert math.isclose(score[-1].base_score, score[-2].base_score)
+    assert score[-1].score > score[-2].score + 10
+
+
 def test_toxicity_of_held_out_texts(spark):
     tables = f"{TEST_DATA_DIR}/sf0.1"
     labels = spark.read.parquet(f"{tables}/labels.parquet")
