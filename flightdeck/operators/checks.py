@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FOUND = "__found_in_target"
 REPORT_COLUMNS = ["model", "check_name", "kind", "column_name", "failing_rows", "status", "blocking"]
 
 
@@ -112,21 +113,32 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, field: str) ->
     return check_relationship(counted, column, parent, field)
 
 
+def key_texts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Key tuples rendered as text, named ``key_1`` .. ``key_n``."""
+    return df.select(*(F.col(c).cast("string").alias(f"key_{i}") for i, c in enumerate(columns, 1)))
+
+
 def distinct_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct key tuples rendered as text, named ``key_1`` .. ``key_n``."""
-    return df.select(*(F.col(c).cast("string").alias(f"key_{i}") for i, c in enumerate(columns, 1))).distinct()
+    return key_texts(df, columns).distinct()
 
 
 def except_keys(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Distinct rows of ``source`` absent from ``target`` by position; NULL matches NULL."""
-    return source.subtract(target)
+    """Distinct rows of ``source`` absent from ``target`` by position; NULL matches NULL.
+
+    Both sides are dealt out by key and grouped together: every row is shuffled once, nothing
+    is joined, and no task gathers the keys of a whole input file, nearly all of which differ.
+    """
+    both = source.withColumn(_FOUND, F.lit(False)).union(target.withColumn(_FOUND, F.lit(True)))
+    grouped = both.repartition(*source.columns).groupBy(*source.columns).agg(F.bool_or(_FOUND).alias(_FOUND))
+    return grouped.where(~F.col(_FOUND)).drop(_FOUND)
 
 
 def check_no_missing_keys(
     target: DataFrame, source: DataFrame, target_columns: Sequence[str], source_columns: Sequence[str]
 ) -> DataFrame:
     """Source business keys that are missing from the target, compared as text."""
-    return except_keys(distinct_keys(source, source_columns), distinct_keys(target, target_columns))
+    return except_keys(key_texts(source, source_columns), key_texts(target, target_columns))
 
 
 def row_rules_report(df: DataFrame, model: str, rules: Sequence[RowRule]) -> DataFrame:

@@ -18,10 +18,11 @@ def latest_first(order_by: Sequence[str | Column]) -> list[Column]:
 def keep_latest(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """One row per ``keys`` (NULL parts grouping as equal): the greatest by ``order_by``.
 
-    ``order_by`` should end in a full tie-break so the survivor is deterministic. Spark
-    plans ``row_number() = 1`` as a WindowGroupLimit on both sides of the shuffle, so each
-    map task forwards only its local winner per key: repeated loads of a hot key do not
-    all travel to one reducer.
+    ``order_by`` should end in a full tie-break so the survivor is deterministic. Rows are
+    dealt out by key before anything is sorted, so a task sorts its share of the keys and not
+    all rows of an input file, which can be many times as large in memory. They are sorted by
+    a hash of the key first: one comparison of numbers tells nearly all keys apart.
     """
-    window = Window.partitionBy(*keys).orderBy(*latest_first(order_by))
-    return df.withColumn(_RANK, F.row_number().over(window)).where(F.col(_RANK) == 1).drop(_RANK)
+    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*latest_first(order_by))
+    ranked = df.repartition(*keys).withColumn(_RANK, F.row_number().over(window))
+    return ranked.where(F.col(_RANK) == 1).drop(_RANK)

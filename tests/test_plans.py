@@ -35,6 +35,16 @@ def test_deduplication_limits_each_key_before_the_shuffle(spark):
     assert "WindowGroupLimit" in text
 
 
+def test_deduplication_deals_rows_out_by_key_before_sorting_them(spark):
+    tree = plan(staging.staged_flights(spark, SF)).split("\n(1) ")[0]  # the result first, the scan last
+    assert tree.index("Exchange") > tree.rindex("Sort")
+
+
+def test_missing_keys_shuffle_every_row_once_and_join_nothing(spark):
+    tree = plan(quality.missing_flight_keys_silver(spark, SF)).split("\n(1) ")[0]
+    assert "Join" not in tree and "Aggregate" not in tree[tree.rindex("Union"):]
+
+
 def test_mart_aggregates_partially_before_shuffling(spark):
     text = plan(marts.daily_airport_conditions_plan(spark, SF))
     assert text.count("HashAggregate") >= 4 or text.count("partial_") >= 3
