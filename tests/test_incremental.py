@@ -6,6 +6,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from flightdeck.operators import incremental
 from flightdeck.operators.incremental import PartitionedTable
 from flightdeck.plans import facts, staging
 from flightdeck.plans.facts import FLEET_FACT, FLIGHT_FACT, WEATHER_FACT
@@ -131,3 +132,13 @@ def test_files_older_than_the_newest_by_weeks_are_loaded(spark, tmp_path):
 
     assert land("new", 0) == 1
     assert land("old", 30) == 2
+
+
+def test_the_content_of_a_version_is_read_once(spark, tmp_path):
+    table = incremental.PartitionedTable(spark, str(tmp_path / "numbers"))
+    table.overwrite(spark.range(3), mark=2)
+    assert table.note("mark") == 2
+    spark.sparkContext.setJobGroup("again", "reading a known version")
+    assert table.note("mark") == 2
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("again")
