@@ -142,3 +142,24 @@ def test_the_content_of_a_version_is_read_once(spark, tmp_path):
     assert table.note("mark") == 2
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("again")
+
+
+def test_versions_of_a_key_meet_without_a_join(spark, tmp_path, monkeypatch):
+    table, month = PartitionedTable(spark, str(tmp_path / "versions"), "month"), F.when(F.col("id") < 10, 1)
+    rows = lambda *values: spark.createDataFrame(values, "id int, at int, value string")
+    table.merge(rows((1, 5, "a"), (2, 5, "b"), (None, 5, "c"), (3, 5, "d")), ["id"], month)
+    plans, write = [], PartitionedTable._write
+
+    def noted(self, merged):
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return write(self, merged)
+
+    monkeypatch.setattr(PartitionedTable, "_write", noted)
+    table.merge(rows((1, 4, "older"), (2, 6, "newer"), (None, 6, "newer")), ["id"], month, latest=["at", "value"])
+    read = lambda: {(r.id, r.value) for r in table.read().collect()}
+    assert read() == {(1, "a"), (2, "newer"), (None, "newer"), (3, "d")}
+    table.merge(rows((1, 4, "given"), (None, 4, "given")), ["id"], month)
+    assert read() == {(1, "given"), (2, "newer"), (None, "given"), (3, "d")}
+    assert len(plans) == 2
+    for plan in plans:  # dealt out once, by ranges, and not joined
+        assert "Join" not in plan and "hashpartitioning" not in plan and plan.count("rangepartitioning") == 1
