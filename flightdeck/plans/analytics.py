@@ -201,11 +201,15 @@ def flight_correction_audit(raw: DataFrame) -> DataFrame:
     """Flight keys loaded more than once: loads, distinct versions, and whether the kept
     version differs from the first.
 
-    One aggregation by key replaces a window over raw rows, so even a key repeated in a third
+    Most flights are loaded once. Those are found by counting hashes of their keys and set aside, so only
+    the others are compared. One aggregation by key replaces a window over raw rows, so even a key repeated in a third
     of all rows is combined map-side. The versions of the first and the last load are the
     extremes of (load, version) and of (minus load, version).
     """
     key = ["fl_date", "op_carrier", "op_carrier_fl_num", "origin", "dest"]
+    hashed = raw.withColumn("__key", F.xxhash64(*key))
+    repeated = hashed.groupBy("__key").count().where(F.col("count") > 1)
+    raw = hashed.join(repeated, "__key", "left_semi")
     version, load = F.struct("dep_delay", "arr_delay", "cancelled").alias("version"), F.unix_micros("_ingested_at")
     later, sooner = F.struct(load.alias("load"), version), F.struct((-load).alias("load"), version)
     per_key = raw.groupBy(*key).agg(

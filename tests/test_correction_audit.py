@@ -30,3 +30,15 @@ def test_correction_audit_against_brute_force(spark, tables):
         expected[key] = (len(members), len({m["_ingested_at"] for m in members}), len({version(m) for m in members}), changed)
     got = {k: (r["row_count"], r["load_count"], r["version_count"], r["changed"]) for k, r in audit.items()}
     assert got == expected
+
+
+def test_flights_loaded_once_are_set_aside_before_versions_are_compared(spark):
+    columns = "fl_date string, op_carrier string, op_carrier_fl_num long, origin string, dest string, dep_delay double, arr_delay double, cancelled long, load int"
+    once = [(f"2026-01-{day:02d}", "ZE", 1, "QRV", "QZE", 1.0, 1.0, 0, 1) for day in range(1, 29)]
+    repeated = [(None, "ZE", 1, None, "QZE", delay, 1.0, 0, load) for delay, load in ((1.0, 1), (1.0, 2), (5.0, 3))]
+    raw = spark.createDataFrame(once + repeated, columns).selectExpr("* except (load)", "timestamp_seconds(load) as _ingested_at")
+    audit = flight_correction_audit(raw)
+    (row,) = audit.collect()
+    assert (row["origin"], row["row_count"], row["load_count"], row["version_count"], row["changed"]) == (None, 3, 3, 2, True)
+    plan = audit._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.index("Expand") < plan.index("Join LeftSemi")  # only what the join lets through is multiplied
