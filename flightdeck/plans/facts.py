@@ -205,13 +205,13 @@ def merge_loads(
     passed = staged.join(mark_table, "load_micros").where(
         F.col("takes_all") | (F.unix_date(spec.date_column) > F.col("mark_before"))
     )
-    first_entry = keep_earliest_load(passed, spec.key)
+    first_entry = keep_earliest_load(passed, spec.key, raw)
     merge_changes(spec, table, first_entry.drop("load_micros", "takes_all", "mark_before"))
 
 
-def keep_earliest_load(df: DataFrame, key: list[str]) -> DataFrame:
-    """One row per key: the one from the earliest load."""
-    return keep_latest(df, key, [-F.col("load_micros")])
+def keep_earliest_load(df: DataFrame, key: list[str], raw: DataFrame | None = None) -> DataFrame:
+    """One row per key: the one from the earliest load. ``raw`` holds the rows that ``df`` was staged from."""
+    return keep_latest(df, key, [-F.col("load_micros")], counted=raw)
 
 
 def merge_changes(spec: FactSpec, table: PartitionedTable, silver_changes: DataFrame) -> None:

@@ -45,7 +45,7 @@ def _stage_flights(raw: DataFrame, flight_number, dep_delay, arr_delay, is_cance
     # happens after, on the surviving rows.
     dated = raw.withColumn("flight_date", strict_date("fl_date"))
     raw_key = ["flight_date", "op_carrier", "op_carrier_fl_num", "origin", "dest"]
-    latest = keep_latest(dated, dedup_keys(raw_key, per_load), load_order(raw))
+    latest = keep_latest(dated, dedup_keys(raw_key, per_load), load_order(raw), counted=raw)
     typed = latest.select(
         "flight_date",
         F.col("op_carrier").alias("carrier_code"),
@@ -101,7 +101,7 @@ def stage_weather(raw: DataFrame, per_load: bool = False) -> DataFrame:
     ``2026-3-5`` and ``2026-03-05`` are the same date, so such rows compete for one key.
     """
     dated = raw.withColumn("observation_date", strict_date("obs_date"))
-    latest = keep_latest(dated, dedup_keys(WEATHER_KEY, per_load), load_order(raw))
+    latest = keep_latest(dated, dedup_keys(WEATHER_KEY, per_load), load_order(raw), counted=raw)
     return (
         latest.withColumn("has_severe_weather", F.col("has_severe_weather") == 1)
         .withColumn("season", season(F.col("observation_date")))
@@ -112,7 +112,7 @@ def stage_weather(raw: DataFrame, per_load: bool = False) -> DataFrame:
 def stage_fleet_days(raw: DataFrame, per_load: bool = False) -> DataFrame:
     """Silver utilization: one row per date, aircraft and airport, utilization level attached."""
     dated = raw.withColumn("flight_date", strict_date("fl_date"))
-    latest = keep_latest(dated, dedup_keys(FLEET_KEY, per_load), load_order(raw))
+    latest = keep_latest(dated, dedup_keys(FLEET_KEY, per_load), load_order(raw), counted=raw)
     return (
         latest.withColumn("is_scheduled_day", F.col("is_scheduled_day") == 1)
         .withColumn(

@@ -4,7 +4,10 @@ partial aggregation and top-1-per-key limits."""
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from flightdeck.jobs import analytics, dimensions, marts, quality, staging
+from flightdeck.operators import dedup
 from flightdeck.operators.incremental import rows_after_time
 from flightdeck.sources.tables import read_table
 from tests.conftest import SF
@@ -40,6 +43,14 @@ def test_deduplication_deals_rows_out_by_key_before_sorting_them(spark):
     assert tree.index("Exchange") > tree.rindex("Sort")
 
 
+def test_more_rows_are_deduplicated_in_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_A_TASK", 50)
+    df = spark.range(4000).select((F.col("id") % 2000).alias("k"), F.col("id").alias("v"))
+    latest = dedup.keep_latest(df, ["k"], ["v"], counted=df).groupBy(F.spark_partition_id()).agg(F.count("k").alias("n"), F.min("v").alias("v")).collect()
+    assert sum(r["n"] for r in latest) == 2000 and min(r["v"] for r in latest) == 2000
+    assert max(r["n"] for r in latest) < 100  # 8 tasks would get 250 keys each
+
+
 def test_missing_keys_shuffle_every_row_once_and_join_nothing(spark):
     tree = plan(quality.missing_flight_keys_silver(spark, SF)).split("\n(1) ")[0]
     assert "Join" not in tree and "Aggregate" not in tree[tree.rindex("Union"):]
