@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from flightdeck.jobs import analytics, dimensions, marts, quality, staging
 from flightdeck.operators import dedup
+from flightdeck.operators.checks import union_reports
 from flightdeck.operators.incremental import rows_after_time
+from flightdeck.plans import quality as quality_plans
 from flightdeck.sources.tables import read_table
 from tests.conftest import SF
 
@@ -56,6 +58,14 @@ def test_missing_keys_shuffle_every_row_once_and_join_nothing(spark):
     assert "Join" not in tree and "Aggregate" not in tree[tree.rindex("Union"):]
 
 
+def test_repeated_and_missing_keys_are_counted_in_one_pass(spark):
+    raw = read_table(spark, SF, "weather_rows")
+    key = ["obs_date", "airport_code"]
+    reports = quality_plans.silver_checks("stg_weather", raw, key, key, raw, key)
+    tree = plan(union_reports(reports)).split("\n(1) ")[0]
+    assert tree.count("Scan parquet") == 3  # one for NULLs, and each side of the keys once
+
+
 def test_mart_aggregates_partially_before_shuffling(spark):
     text = plan(marts.daily_airport_conditions_plan(spark, SF))
     assert text.count("HashAggregate") >= 4 or text.count("partial_") >= 3
